@@ -40,8 +40,8 @@ def keep_first(df: DataFrame, key: Sequence[str], rank: Sequence[Column],
     """``(kept, rejected, winners)`` for duplicate groups of ``key``."""
     win = winners(df, key, rank, row_id)
     ids = winner_ids(win, row_id)
-    kept = df.join(ids, list(row_id), "left_semi")
-    rejected = df.join(ids, list(row_id), "left_anti")
+    kept = df.join(ids, list(row_id), "left_semi").select(*df.columns)
+    rejected = df.join(ids, list(row_id), "left_anti").select(*df.columns)
     return kept, rejected, win
 
 
