@@ -19,7 +19,8 @@ from tessera.operators.deliveries import delivery_audit as audit_deliveries
 from tessera.operators import profile as P
 from tessera.plans import reports as Q
 from tessera.plans.resale import CATEGORY_COLUMNS, ResaleRun
-from tessera.settings import RunSettings, settings_from_table
+from tessera.plans import job as J
+from tessera.settings import RunSettings, all_settings, settings_from_table
 from tessera.sources import staging as S
 from tessera.store import TableStore
 from tessera.sources.tables import DELIVERIES, RECORDS, RUN_SETTINGS, SOURCE_FILES, read_table
@@ -324,3 +325,57 @@ def approx_distinct_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_deliveries(read_table(spark, data_dir, DELIVERIES))
 
+
+
+# ---- whole job and published zones -----------------------------------------
+
+def resale_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch job with the default setting; returns the manifest row."""
+    records = read_table(spark, data_dir, RECORDS)
+    files = read_table(spark, data_dir, SOURCE_FILES)
+    settings = settings_from_table(read_table(spark, data_dir, RUN_SETTINGS), "default")
+    return J.run_resale_job(spark, records, files, settings, J.output_root(spark, "resale-run"))
+
+
+def processed_zone_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned, failed, transformed and hashed sets as Parquet partitioned by year and month."""
+    run = load_run(spark, data_dir)
+    return J.publish_processed_zones(spark, run, J.output_root(spark, "processed"))
+
+
+def catalog_partition_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """June 2015 sales per town and flat type, read through the catalogued cleaned set."""
+    run = load_run(spark, data_dir)
+    prefix = "resale_" + J.uuid.uuid4().hex[:8]
+    J.publish_processed_zones(spark, run, J.output_root(spark, "processed"),
+                              datasets=("cleaned",), table_prefix=prefix)
+    return J.cleaned_month_summary(spark, f"{prefix}_cleaned", 2015, 6)
+
+
+BACKFILL_ZONES = ("master", "validation_failed", "duplicate_failed", "anomaly_review", "cleaned",
+                  "failed_total")
+
+
+def settings_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job once per named setting, each in its own folder; zone counts side by side.
+
+    A setting whose run stops (no file selected, or a selected file lacking
+    a required column) keeps its row with null zone counts.
+    """
+    records = read_table(spark, data_dir, RECORDS)
+    files = read_table(spark, data_dir, SOURCE_FILES)
+    root = J.output_root(spark, "backfill")
+    rows = []
+    for settings in all_settings(read_table(spark, data_dir, RUN_SETTINGS)):
+        selection = S.file_selection(records, files, settings)
+        selected = selection.where("selected").count()
+        try:
+            m = J.run_resale_job(spark, records, files, settings,
+                                 f"{root}/{settings.config_id}").first()
+            counts = [m[z] for z in BACKFILL_ZONES]
+        except (S.NoSourceFileSelected, S.MissingRequiredColumns):
+            counts = [None] * len(BACKFILL_ZONES)
+        rows.append((settings.config_id, selected, *counts))
+    schema = "config_id string, selected_files bigint, " + ", ".join(
+        f"{z} bigint" for z in BACKFILL_ZONES)
+    return spark.createDataFrame(rows, schema)

@@ -233,12 +233,12 @@ def identifier_collisions(run: ResaleRun) -> DataFrame:
     )
     hash_side = joined.groupBy("hashed_resale_identifier").agg(F.lit(1).alias("_x")) \
         .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_hashes"))
-    return _one_row_join(id_side, hash_side).select(
+    return one_row_join(id_side, hash_side).select(
         "row_count", "distinct_identifiers", "distinct_hashes", "rows_sharing_identifier",
         "largest_group", "colliding_identifiers")
 
 
-def _one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
+def one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
     """Put two one-row aggregates side by side (a broadcast of one row)."""
     return a.withColumn("_k", F.lit(1)).join(F.broadcast(b.withColumn("_k", F.lit(1))), "_k") \
         .drop("_k")
@@ -249,7 +249,7 @@ def hash_cardinality(run: ResaleRun) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_identifiers"))
     hashes = run.hashed.groupBy("hashed_resale_identifier").agg(F.lit(1).alias("_x")) \
         .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_hashes"))
-    return _one_row_join(ids, hashes).withColumn(
+    return one_row_join(ids, hashes).withColumn(
         "preserved", F.col("distinct_identifiers") == F.col("distinct_hashes"))
 
 
@@ -297,7 +297,7 @@ def reconciliation_checks(run: ResaleRun) -> DataFrame:
     dup_keys = run.cleaned.groupBy(*DUPLICATE_KEY).agg(F.count(F.lit(1)).alias("n")) \
         .agg(F.coalesce(F.max("n"), F.lit(0)).alias("_largest_key"))
     hc = hash_cardinality(run).select("preserved")
-    side = _one_row_join(_one_row_join(_one_row_join(wide, flags), dup_keys), hc)
+    side = one_row_join(one_row_join(one_row_join(wide, flags), dup_keys), hc)
     return side.select(
         (F.col("master") == F.col("cleaned") + F.col("failed_total")).alias("reconciled"),
         (F.col("_flags") == F.col("anomaly_review")).alias("anomalies_retained_in_cleaned"),

@@ -204,7 +204,7 @@ class ResaleRun:
     def cleaned(self) -> DataFrame:
         flagged = flag_outside(self.priced, self.peer_quartiles, PEER_GROUP, "price_per_sqm",
                                "is_anomalous_price", "anomaly_reason", ANOMALY_CODE)
-        return flagged.select(*CLEANED_COLUMNS)
+        return self._hub(flagged.select(*CLEANED_COLUMNS), "cleaned")
 
     @cached_property
     def anomaly_review(self) -> DataFrame:
