@@ -111,6 +111,15 @@ class ResaleRun:
         self.settings = settings or RunSettings()
         self.store = store
 
+    @classmethod
+    def from_staging(cls, staged: DataFrame, settings: RunSettings | None = None,
+                     store: TableStore | None = None) -> ResaleRun:
+        """A run whose staging rows are given (for stages used on their own)."""
+        run = cls(staged.sparkSession.createDataFrame([], "file_path string"),
+                  staged.sparkSession.createDataFrame([], "file_path string"), settings, store)
+        run.__dict__["staging"] = staged
+        return run
+
     def _hub(self, df: DataFrame, name: str) -> DataFrame:
         """A stage that several later stages read: materialised once when a store is set."""
         return self.store.materialize(df, name) if self.store is not None else df
