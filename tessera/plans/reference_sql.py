@@ -547,6 +547,13 @@ SELECT f.file_path AS source_path, f.object_path, a.complete_deliveries, a.last_
        (SELECT count(*) FROM staging st WHERE st.source_path = f.file_path) AS staged_rows
 FROM files f JOIN avail a USING (object_path)"""
 
+CSV_SOURCE_SCAN_SQL = """
+WITH csv AS (SELECT file_path, header FROM source_files
+             WHERE header IS NOT NULL AND suffix(lower(file_path), '.csv') AND archive_path IS NULL)
+SELECT r.file_path AS source_path, r.line_number, """ + ", ".join(
+    f"CASE WHEN list_contains(c.header, '{x}') THEN r.{x} END AS {x}" for x in _CANON) + """
+FROM resale_records r JOIN csv c USING (file_path)"""
+
 
 # Job name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
@@ -605,5 +612,6 @@ REFERENCE_SQL: dict[str, str] = {
     "processed_zone_publish": PROCESSED_ZONE_PUBLISH_SQL,
     "raw_zone_copy": RAW_ZONE_COPY_SQL,
     "archive_csv_scan": ARCHIVE_CSV_SCAN_SQL,
+    "csv_source_scan": CSV_SOURCE_SCAN_SQL,
     "incremental_delivery_ingest": INCREMENTAL_DELIVERY_INGEST_SQL,
 }
