@@ -37,12 +37,15 @@ NULL_TOKENS: tuple[str, ...] = (
 # controls TAB..CR and FS..US, space, NEL, no-break space, the Ogham space,
 # the typographic spaces U+2000..U+200A, line and paragraph separators,
 # narrow no-break space, medium mathematical space and the ideographic space.
-# Written with explicit code points so that Java regexes and RE2 agree.
-WHITESPACE_CLASS = (
-    r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The same characters as a regex class, by code point, so Java regexes and RE2 agree.
+WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in WHITESPACE_CHARS) + "]"
+
 # A month written as year, dash and month number, optionally zero-padded.
 MONTH_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])\z"
 
@@ -59,10 +62,14 @@ def null_if_token(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Col
 def collapse_whitespace(c: Column | str) -> Column:
     """Replace every run of white space by one space and trim both ends.
 
-    Null stays null; a blank value becomes the empty string.
+    Null stays null; a blank value becomes the empty string. Every white-space
+    character is first mapped to a plain space with a character translation;
+    the regex that shortens runs only runs on values that contain one.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.trim(F.regexp_replace(col, WHITESPACE_CLASS + "+", " "))
+    spaced = F.translate(col, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.trim(F.when(spaced.contains("  "), F.regexp_replace(spaced, " {2,}", " "))
+                  .otherwise(spaced))
 
 
 def normalise_category(c: Column | str) -> Column:

@@ -153,7 +153,7 @@ class ResaleRun:
     # ---- standardise and validate -----------------------------------------
     @cached_property
     def standardized(self) -> DataFrame:
-        return standardize_records(self.staging)
+        return self._hub(standardize_records(self.staging), "standardized")
 
     @cached_property
     def category_domain(self) -> DataFrame:
