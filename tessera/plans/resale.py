@@ -101,15 +101,21 @@ def dedup_rank() -> list[Column]:
     return [-F.col("resale_price")]
 
 
+# Stages that several later stages read, written once when the run has a store.
+SHARED_STAGES = frozenset({"selection", "standardized", "tagged", "deduplicated", "cleaned"})
+
+
 class ResaleRun:
     """All stages of one run over a record table and a file listing."""
 
     def __init__(self, records: DataFrame, source_files: DataFrame,
-                 settings: RunSettings | None = None, store: TableStore | None = None) -> None:
+                 settings: RunSettings | None = None, store: TableStore | None = None,
+                 shared: frozenset[str] = SHARED_STAGES) -> None:
         self.records = records
         self.source_files = source_files
         self.settings = settings or RunSettings()
         self.store = store
+        self.shared = shared
 
     @classmethod
     def from_staging(cls, staged: DataFrame, settings: RunSettings | None = None,
@@ -122,7 +128,9 @@ class ResaleRun:
 
     def _hub(self, df: DataFrame, name: str) -> DataFrame:
         """A stage that several later stages read: materialised once when a store is set."""
-        return self.store.materialize(df, name) if self.store is not None else df
+        if self.store is None or name not in self.shared:
+            return df
+        return self.store.materialize(df, name)
 
     # ---- sources ---------------------------------------------------------
     @cached_property
@@ -238,7 +246,8 @@ class ResaleRun:
         joined = self.cleaned.join(means, cond, "left")
         ident = resale_identifier(F.col("block"), F.col("rounded_mean"), F.col("month_date"),
                                   F.col("town"))
-        return joined.select(*CLEANED_COLUMNS, ident.alias("resale_identifier"))
+        return self._hub(joined.select(*CLEANED_COLUMNS, ident.alias("resale_identifier")),
+                         "transformed")
 
     @cached_property
     def hashed(self) -> DataFrame:

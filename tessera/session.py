@@ -63,6 +63,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set; name a folder that all executors share")
 
 
+def work_root(spark: SparkSession) -> str:
+    """The checkpoint root, or the session's warehouse folder when none is set."""
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tessera-runs"
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder under the shared work root for one run of one job."""
+    return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
