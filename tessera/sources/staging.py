@@ -202,12 +202,14 @@ def stage_records(records: DataFrame, selected: DataFrame, settings: RunSettings
     not well formed; it runs after lineage is attached, so line numbers keep
     counting the dropped records.
     """
-    files = selected.select("file_path", "source_file", "header")
+    # which columns each file's header names, decided once per file, not per record
+    files = selected.select("file_path", "source_file",
+                            *[F.array_contains("header", c).alias(f"_has_{c}") for c in columns])
     if selected_bytes is not None:
         files = broadcast_if_small(files, selected_bytes)
     joined = records.join(files, "file_path", "inner")
     by_name = joined.select(
-        *[field_by_name(c).alias(c) for c in columns],
+        *[F.when(F.col(f"_has_{c}"), F.col(c)).alias(c) for c in columns],
         F.col("source_file"),
         F.col("file_path").alias("source_path"),
         F.col("line_number").cast("bigint").alias("source_row_number"),
