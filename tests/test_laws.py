@@ -76,3 +76,22 @@ def test_approx_profile_close(spark, data_root):
               for r in queries.approx_column_profile(spark, str(data_root / "odd")).collect()}
     for col, n in exact.items():
         assert abs(approx[col] - n) <= max(0.05 * n, 0 if n < 20 else 1)
+
+
+def test_hash_and_review_checks_fail_on_corrupted_input(odd_run):
+    """A hash column that merges identifiers and a review set missing a row both fail."""
+    class Corrupted:
+        pass
+    bad = Corrupted()
+    for name in ("staging", "validation_failures", "duplicate_rejects", "cleaned",
+                 "transformed", "failed"):
+        setattr(bad, name, getattr(odd_run, name))
+    # every row made to carry one constant hash: distinct hashes drop to one
+    bad.hashed = odd_run.hashed.withColumn("hashed_resale_identifier", F.lit("0" * 64))
+    bad.anomaly_review = odd_run.anomaly_review.limit(0)
+    row = reports.reconciliation_checks(bad).first()
+    assert not row.hash_cardinality_preserved
+    flagged = odd_run.cleaned.where("is_anomalous_price").count()
+    assert row.anomalies_retained_in_cleaned == (flagged == 0)
+    with pytest.raises(reports.HashCardinalityLost):
+        reports.require_hash_cardinality(reports.hash_cardinality(bad))
