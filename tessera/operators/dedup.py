@@ -44,13 +44,3 @@ def keep_first(df: DataFrame, key: Sequence[str], rank: Sequence[Column],
     rejected = df.join(ids, list(row_id), "left_anti").select(*df.columns)
     return kept, rejected, win
 
-
-def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str],
-                   how: str = "inner") -> DataFrame:
-    """Join on ``key`` with nulls equal; keeps the left key columns."""
-    cond = None
-    for c in key:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    joined = left.join(right, cond, how)
-    return joined.select(left["*"], *[right[c] for c in right.columns if c not in key])

@@ -1,4 +1,4 @@
-"""Join helpers: measured broadcasts and null-safe keys.
+"""Measured broadcasts.
 
 A side is broadcast only after its size has been measured under a limit;
 beyond the limit the join is left to the planner (a shuffle join, with
@@ -8,31 +8,14 @@ overwhelms executors.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def measured_bytes(df: DataFrame, row_bytes: Column | None = None) -> int:
-    """An estimate of the table's size: the summed length of each row as JSON text."""
-    size = row_bytes if row_bytes is not None else F.length(F.to_json(F.struct(*df.columns)))
-    found = df.agg(F.sum(size).alias("b")).collect()[0]["b"]
-    return int(found or 0)
-
-
 def broadcast_if_small(df: DataFrame, size_bytes: int,
                        limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Hint a broadcast when the measured size is within ``limit``."""
     return F.broadcast(df) if size_bytes <= limit else df
 
-
-def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    """``left.a <=> right.b AND ...`` for each (a, b) pair."""
-    cond = None
-    for a, b in pairs:
-        term = left[a].eqNullSafe(right[b])
-        cond = term if cond is None else cond & term
-    return cond

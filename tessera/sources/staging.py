@@ -187,11 +187,6 @@ def header_layout_groups(records: DataFrame, source_files: DataFrame) -> DataFra
     )
 
 
-def field_by_name(name: str) -> Column:
-    """The record's field when the file's header names the column, else null."""
-    return F.when(F.array_contains(F.col("header"), name), F.col(name))
-
-
 def stage_records(records: DataFrame, selected: DataFrame, settings: RunSettings,
                   columns: Sequence[str] = CANONICAL_COLUMNS,
                   selected_bytes: int | None = None) -> DataFrame:
@@ -219,16 +214,3 @@ def stage_records(records: DataFrame, selected: DataFrame, settings: RunSettings
     keep = in_period(F.col("month"), settings) | ~is_month_text(F.col("month"))
     return staged.where(keep)
 
-
-def member_records(records: DataFrame, source_files: DataFrame,
-                   columns: Sequence[str] = CANONICAL_COLUMNS) -> DataFrame:
-    """Records of CSV files held in archives, raw text matched by header name."""
-    files = csv_files(source_files).where(F.col("archive_path").isNotNull()) \
-        .select("file_path", "archive_path", "header")
-    joined = records.join(files, "file_path", "inner")
-    return joined.select(
-        "archive_path",
-        F.col("file_path").alias("member_path"),
-        F.col("line_number").cast("bigint").alias("line_number"),
-        *[field_by_name(c).alias(c) for c in columns],
-    )
