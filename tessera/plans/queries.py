@@ -90,7 +90,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column profile with estimated distinct counts."""
-    return P.column_profile(load_run(spark, data_dir).staging, PROFILED_COLUMNS, approx=True)
+    return P.approx_column_profile(load_run(spark, data_dir).staging, PROFILED_COLUMNS)
 
 
 def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

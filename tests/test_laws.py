@@ -75,7 +75,9 @@ def test_approx_profile_close(spark, data_root):
     approx = {r.column: r.distinct_count_approx
               for r in queries.approx_column_profile(spark, str(data_root / "odd")).collect()}
     for col, n in exact.items():
-        assert abs(approx[col] - n) <= max(0.05 * n, 0 if n < 20 else 1)
+        assert abs(approx[col] - n) <= 0.05 * n
+        if n < 20:
+            assert approx[col] == n
 
 
 def test_hash_and_review_checks_fail_on_corrupted_input(odd_run):
