@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe_codec import encode_documents
+from tessera.llm.mixing import Weight, plan_mix, word_count
 from tessera.llm.repetition import repetition_rules
+from tessera.llm.simhash_dedup import near_duplicates
 from tessera.llm.token_counts import count_tokens
 from tessera.llm.toxicity import held_out, score_toxicity, train_toxicity
 from tessera.llm.warc_archive import read_archives, write_archives
@@ -60,3 +62,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context length."""
     return count_tokens(read(spark, folder), vocabulary("byte_bpe_50k.json"))
+
+
+#: Curated sources come early in training and rare ones late.
+WEIGHTS = [Weight(5, 0.2), Weight(2), Weight(1, -0.5)]
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the training mix takes from every document, and when."""
+    documents = read(spark, folder)
+    return plan_mix(documents, WEIGHTS, ["doc_id"], word_count(F.col("text"))).select(
+        "row.doc_id", "size", "source_size", "target", "taken", "position")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return near_duplicates(read(spark, folder), shingle=3, radius=2)
