@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe_codec import encode_documents
+from tessera.llm.language_model import score_documents
 from tessera.llm.mixing import Weight, plan_mix, word_count
 from tessera.llm.repetition import repetition_rules
 from tessera.llm.simhash_dedup import near_duplicates
+from tessera.llm.substring_dedup import remove_repeats
 from tessera.llm.token_counts import count_tokens
 from tessera.llm.toxicity import held_out, score_toxicity, train_toxicity
 from tessera.llm.warc_archive import read_archives, write_archives
@@ -78,3 +80,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(read(spark, folder), shingle=3, radius=2)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; every seventh id is kept out of training."""
+    documents, apart = read(spark, folder), held_out("doc_id", 7, 2)
+    return score_documents(documents, ~apart).select(
+        "doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere too."""
+    documents = read(spark, folder).select("doc_id", "text")
+    return remove_repeats(documents, window=35).select("row.doc_id", "n_words", "n_removed", "kept_sha256")
