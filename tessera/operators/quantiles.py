@@ -3,11 +3,9 @@
 Exact quantiles use linear interpolation between the sorted values at 0-based
 position ``p * (n - 1)``. Instead of gathering each group's values into one
 aggregate buffer (which a group holding a third of all rows would not survive),
-values are range-partitioned by ``(group, value)`` and sorted within
-partitions, so a large group spreads over many tasks. Each task's run of a
-group gets contiguous row ids; per-run counts (one small row per task and
-group) give every run its starting rank, and the few rows at the wanted ranks
-are fetched back by id. Every step is a distributed sort, aggregate or join.
+a sketch per group brackets every wanted rank. The rows below a bracket are only
+counted, and the few distinct values inside it are counted one by one, so
+neither a global sort nor row numbers are needed.
 """
 
 from __future__ import annotations
@@ -17,53 +15,52 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ID_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
+SKETCH_ACCURACY = 10000      # a sketched value is off by at most n / accuracy ranks
+BRACKET = 3 / SKETCH_ACCURACY
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Mapping[str, float], count_col: str = "row_count") -> DataFrame:
-    """One row per group: ``count_col`` (non-null values) and one column per quantile."""
+    """One row per group: ``count_col`` (non-null values) and one column per quantile.
+
+    The job fails if a rank lies outside its bracket, rather than return a
+    value next to it.
+    """
     groups = list(group_cols)
-    values = df.select(*groups, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    ranked = (
-        values.repartitionByRange(*groups, "_v")
-        .sortWithinPartitions(*groups, "_v")
-        .withColumn("_id", F.monotonically_increasing_id())
-    )
-    runs = ranked.groupBy(F.shiftright("_id", _ID_SHIFT).alias("_pid"), *groups).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_id").alias("_first"))
-    by_group = Window.partitionBy(*groups)
-    before = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0))) \
-        .withColumn("_n", F.sum("_c").over(by_group))
+    keys = F.struct(*groups)
+    values = df.select(keys.alias("_g"), F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+    sides = [min(max(p + side, 0.0), 1.0) for p in probs.values() for side in (-BRACKET, BRACKET)]
+    stats = values.groupBy("_g").agg(
+        F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.percentile_approx("_v", sides, SKETCH_ACCURACY).alias("_s"))
+    # With fewer values than the sketch tells apart, the bracket is the whole group.
+    few = F.col("_n") <= SKETCH_ACCURACY
+    brackets = stats.select(F.col("_g").alias("_k"), "_n", F.array(*[F.struct(
+        F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("_n") - 1)).alias("at"),
+        F.when(few, F.col("_min")).otherwise(F.col("_s")[2 * i]).alias("low"),
+        F.when(few, F.col("_max")).otherwise(F.col("_s")[2 * i + 1]).alias("high"),
+    ) for i, p in enumerate(probs.values())]).alias("_b"))
+    # Values of a bracket keep themselves, those below it are counted as one.
+    placed = (values.join(brackets, F.col("_g").eqNullSafe(F.col("_k")))
+              .select("_g", "_n", "_v", F.explode("_b").alias("_b")).where("_v <= _b.high")
+              .groupBy("_g", "_n", "_b", F.when(F.col("_v") >= F.col("_b.low"), F.col("_v")).alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_c")))
+    upto = F.sum("_c").over(Window.partitionBy("_g", "_b.i").orderBy(F.col("_v").asc_nulls_first()))
+    ranked = placed.withColumn("_end", upto).where(F.col("_v").isNotNull())
+
+    def at_rank(rank):
+        return F.max(F.when((rank >= F.col("_end") - F.col("_c")) & (rank < F.col("_end")), F.col("_v")))
 
-    wanted = []
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        wanted.append(F.struct(F.lit(name).alias("q"), F.lit("lo").alias("side"),
-                               F.floor(pos).alias("r")))
-        wanted.append(F.struct(F.lit(name).alias("q"), F.lit("hi").alias("side"),
-                               F.ceil(pos).alias("r")))
-    targets = (
-        runs.select(*groups, "_n", "_start", "_c", "_first", F.explode(F.array(*wanted)).alias("t"))
-        .where((F.col("t.r") >= F.col("_start")) & (F.col("t.r") < F.col("_start") + F.col("_c")))
-        .select(*groups, "_n", F.col("t.q").alias("_q"), F.col("t.side").alias("_side"),
-                (F.col("_first") + F.col("t.r") - F.col("_start")).alias("_id"))
-    )
-    picked = targets.join(ranked.select("_id", "_v"), "_id", "inner")
-    aggs = [F.max("_n").alias(count_col)]
-    for name in probs:
-        for side in ("lo", "hi"):
-            aggs.append(F.max(F.when((F.col("_q") == name) & (F.col("_side") == side),
-                                     F.col("_v"))).alias(f"_{side}_{name}"))
-    grouped = picked.groupBy(*groups).agg(*aggs)
-    out = [F.col(g) for g in groups] + [F.col(count_col).cast("bigint").alias(count_col)]
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col(count_col) - 1)
-        frac = pos - F.floor(pos)
-        lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
-        out.append((lo + (hi - lo) * frac).alias(name))
-    return grouped.select(*out)
+    at = F.col("_b.at")
+    found = ranked.groupBy("_g", "_n", F.col("_b.i").alias("_i"), at.alias("_at")).agg(
+        at_rank(F.floor(at)).alias("_lo"), at_rank(F.ceil(at)).alias("_hi"))
+    checked = F.when(F.col("_lo").isNull() | F.col("_hi").isNull(),
+                     F.raise_error(F.lit("a quantile's rank lies outside its bracket")).cast("double")) \
+        .otherwise(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (F.col("_at") - F.floor("_at")))
+    result = found.withColumn("_q", checked).groupBy("_g").agg(
+        F.max("_n").cast("bigint").alias(count_col),
+        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(probs)])
+    return result.select(*[F.col("_g")[g].alias(g) for g in groups], count_col, *probs)
 
 
 def approx_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,

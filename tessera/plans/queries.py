@@ -90,7 +90,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column profile with estimated distinct counts."""
-    return P.approx_column_profile(load_run(spark, data_dir).staging, PROFILED_COLUMNS)
+    return P.column_profile(load_run(spark, data_dir).staging, PROFILED_COLUMNS, approx=True)
 
 
 def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,10 +346,9 @@ def processed_zone_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_partition_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """June 2015 sales per town and flat type, read through the catalogued cleaned set."""
     run = load_run(spark, data_dir)
-    prefix = "resale_" + J.uuid.uuid4().hex[:8]
     J.publish_processed_zones(spark, run, J.output_root(spark, "processed"),
-                              datasets=("cleaned",), table_prefix=prefix)
-    return J.cleaned_month_summary(spark, f"{prefix}_cleaned", 2015, 6)
+                              datasets=("cleaned",))
+    return J.cleaned_month_summary(spark, "resale_cleaned", 2015, 6)
 
 
 BACKFILL_ZONES = ("master", "validation_failed", "duplicate_failed", "anomaly_review", "cleaned",

@@ -119,29 +119,26 @@ def require_selection(selection: DataFrame) -> None:
         raise NoSourceFileSelected("no CSV file has a record with a month in the period")
 
 
-def check_selected_files(selection: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS,
-                         shown: int = 20) -> int:
+def check_selected_files(selection: DataFrame,
+                         required: Sequence[str] = REQUIRED_COLUMNS) -> int:
     """Both source checks in one small action over the per-file table.
 
     Raises :class:`NoSourceFileSelected` when no file is selected, else
-    :class:`MissingRequiredColumns` naming up to ``shown`` selected files
-    that lack required columns. Returns the selected files' listing size in
+    :class:`MissingRequiredColumns` naming every selected file that lacks
+    required columns. Returns the selected files' listing size in
     bytes (paths and header names), which decides whether it is broadcast.
     """
     needed = F.array(*[F.lit(c) for c in required])
-    missing = F.array_sort(F.array_except(needed, F.col("header")))
-    bad = F.when(F.col("selected") & (F.size(missing) > 0),
-                 F.struct(F.col("file_path"), missing.alias("missing")))
+    lacks = F.size(F.array_except(needed, F.col("header"))) > 0
     listing = F.length("file_path") * 2 + F.coalesce(F.length(F.array_join("header", ",")), F.lit(0))
     row = selection.agg(
         F.count_if("selected").alias("n"),
         F.coalesce(F.sum(F.when(F.col("selected"), listing)), F.lit(0)).alias("bytes"),
-        F.slice(F.array_sort(F.collect_list(bad)), 1, shown).alias("bad")).collect()[0]
+        F.count_if(F.col("selected") & lacks).alias("bad")).first()
     if row.n == 0:
         raise NoSourceFileSelected("no CSV file has a record with a month in the period")
     if row.bad:
-        detail = "; ".join(f"{b.file_path}: {', '.join(b.missing)}" for b in row.bad)
-        raise MissingRequiredColumns(f"selected files lack required columns: {detail}")
+        require_columns(required_column_check(selection.where("selected"), required))
     return int(row.bytes)
 
 
@@ -164,9 +161,9 @@ def required_column_check(selected: DataFrame,
                            (F.size(missing) == 0).alias("ok"))
 
 
-def require_columns(check: DataFrame, shown: int = 20) -> None:
-    """Raise naming the files (up to ``shown``) and their missing columns."""
-    bad = check.where(~F.col("ok")).orderBy("file_path").limit(shown).collect()
+def require_columns(check: DataFrame) -> None:
+    """Raise naming every file that fails the check and its missing columns."""
+    bad = check.where(~F.col("ok")).orderBy("file_path").collect()
     if bad:
         detail = "; ".join(f"{r.file_path}: {', '.join(r.missing)}" for r in bad)
         raise MissingRequiredColumns(f"selected files lack required columns: {detail}")

@@ -29,7 +29,7 @@ def test_higher_price_kept(spark):
 
 def test_tie_keeps_earliest_row(spark):
     kept, rej = kept_and_rejected(spark, [{}, {}])
-    assert kept == [(2, 450000.0)] and rej == [(3, "DUPLICATE_LOWER_PRICE")]
+    assert kept == [(2, 512000.0)] and rej == [(3, "DUPLICATE_LOWER_PRICE")]
 
 
 def test_tie_prefers_path_order(spark):
@@ -45,7 +45,7 @@ def test_null_keys_are_equal_and_lease_text_matters(spark):
 
 
 def test_model_case_is_part_of_the_key(spark):
-    kept, rej = kept_and_rejected(spark, [{}, {"flat_model": "MODEL A"}, {}, {"flat_model": "MODEL A"}])
+    kept, rej = kept_and_rejected(spark, [{}, {"flat_model": "TYPE B"}, {}, {"flat_model": "TYPE B"}])
     assert len(kept) == 2 and len(rej) == 2
 
 
@@ -66,7 +66,7 @@ def test_dedup_laws_with_hot_key(spark):
     shuffled, _, _ = keep_first(valid.repartition(7), DUPLICATE_KEY, [-F.col("resale_price")],
                                 ("source_path", "source_row_number"))
     assert sorted(kept.collect()) == sorted(shuffled.collect())
-    hot = [r for r in kept.collect() if r.block == "19"][0]
+    hot = [r for r in kept.collect() if r.block == "214"][0]
     best = max(400000 + 1000 * k for k in range(50)
                if any(r["resale_price"] == str(400000 + 1000 * k) for r in rows[:300]))
     assert hot.resale_price == best
@@ -106,3 +106,23 @@ def test_iqr_flags(spark, prices, flagged):
     q = run.peer_quartiles.first()
     if prices[-1] == 9000:
         assert (q.q1, q.q3, q.lower_fence, q.upper_fence) == (4250.0, 4750.0, 3500.0, 5500.0)
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_exact_quantiles_of_many_values(spark, reuse):
+    """Groups larger than the sketch tells apart, with ties, null keys and nulls."""
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(0, 300_000, 1, 6).select(
+            F.when(F.col("id") % 3 > 0, "large").when(F.col("id") % 6 == 0, "small").alias("g"),
+            F.when(F.col("id") % 11 > 0, F.pmod(F.xxhash64("id"), F.lit(70_001)) / 7).alias("v"))
+        probs = {"low": 0.0, "q1": 0.25, "med": 0.5, "q3": 0.75, "top": 1.0}
+        got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    rows = df.where("v is not null").toPandas()
+    for g in ("large", "small", None):
+        own = rows.v[rows.g.isna()] if g is None else rows.v[rows.g == g]
+        assert got[g].row_count == len(own)
+        for name, p in probs.items():
+            assert got[g][name] == pytest.approx(float(np.quantile(own, p)), rel=1e-12)

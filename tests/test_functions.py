@@ -37,14 +37,14 @@ def test_remaining_lease_null_start(spark):
 
 
 @pytest.mark.parametrize("block, mean, month, expected", [
-    ("19", 450000.0, "2016-01-01", "S0194501T"),
-    ("12A", 456789.0, "2016-07-01", "S0124507T"),
-    ("1234", 1050000.0, "2016-12-01", "S1231012T"),
-    ("A1B2", 449999.5, "2016-01-01", "S0124501T"),
-    ("7", 8.5, "2016-01-01", "S0070801T"),
+    ("214", 512000.0, "2014-09-01", "S2145109N"),
+    ("12A", 456789.0, "2016-07-01", "S0124507N"),
+    ("1234", 1050000.0, "2016-12-01", "S1231012N"),
+    ("A1B2", 449999.5, "2016-01-01", "S0124501N"),
+    ("7", 8.5, "2016-01-01", "S0070801N"),
 ])
 def test_identifier(spark, block, mean, month, expected):
-    df = spark.createDataFrame([(block, mean, dt.date.fromisoformat(month), "TAMPINES")],
+    df = spark.createDataFrame([(block, mean, dt.date.fromisoformat(month), "NORTH VALE")],
                                "block string, mean double, m date, town string")
     ident = I.resale_identifier(F.col("block"), I.half_even_round(F.col("mean")), F.col("m"),
                                 F.col("town"))

@@ -27,11 +27,11 @@ def reason_of(spark, change: dict, extra: list[dict] | None = None) -> str | Non
     ({"month": "2016-01-15"}, "INVALID_MONTH_FORMAT"),
     ({"month": None}, "INVALID_MONTH_FORMAT"),
     ({"month": " 2011-05"}, "MONTH_OUT_OF_SCOPE"),
-    ({"town": "  tampines "}, None),
+    ({"town": "  north  vale "}, None),
     ({"town": "NOWHERE"}, "INVALID_TOWN"),
     ({"flat_type": None}, "INVALID_FLAT_TYPE"),
     ({"flat_model": "2-room"}, "INVALID_FLAT_MODEL"),
-    ({"flat_model": "MODEL A"}, None),
+    ({"flat_model": "TYPE B"}, None),
     ({"storey_range": "7 TO 9"}, "INVALID_STOREY_RANGE"),
     ({"storey_range": "09 TO 07"}, "INVALID_STOREY_ORDER"),
     ({"storey_range": "12-10"}, "INVALID_STOREY_RANGE|INVALID_STOREY_ORDER"),
@@ -41,7 +41,7 @@ def reason_of(spark, change: dict, extra: list[dict] | None = None) -> str | Non
     ({"floor_area_sqm": "inf"}, "INVALID_FLOOR_AREA"),
     ({"lease_commence_date": "2027"}, "INVALID_LEASE_COMMENCE_YEAR"),
     ({"lease_commence_date": "0"}, "INVALID_LEASE_COMMENCE_YEAR"),
-    ({"lease_commence_date": "1985.5"}, "INVALID_LEASE_COMMENCE_YEAR"),
+    ({"lease_commence_date": "1994.5"}, "INVALID_LEASE_COMMENCE_YEAR"),
     ({"lease_commence_date": "2026"}, None),
     ({"resale_price": "-1"}, "INVALID_RESALE_PRICE"),
     ({"resale_price": "1,000"}, "INVALID_RESALE_PRICE"),
