@@ -23,10 +23,10 @@ import regex
 from pyspark.sql import DataFrame
 
 from tessera.llm.bpe_model import MergeTable
-from tessera.llm.workers import slices, worker_cache
+from tessera.llm.workers import slices, tidy, worker_cache
 
-#: Runs kept by a worker; the store is emptied when it is full.
-KEPT_RUNS = 1_000_000
+#: Runs kept by a worker, about 80 MB; the store is emptied when it is full.
+KEPT_RUNS = 200_000
 
 WORD_PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -121,6 +121,7 @@ def encode_documents(documents: DataFrame, vocabulary: str, id_column: str = "do
     with open(vocabulary, encoding="utf-8") as file:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
 
+    @tidy
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_cache(("word codec", hash(shared.value)), lambda: WordCodec(shared.value))
         for batch in slices(batches, "text"):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.workers import slices
+from tessera.llm.workers import slices, tidy
 
 SYMBOLS = b"#*$%&|<>"
 NOT_IN_WORDS = b" \t\n\x0b\x0c\r" + bytes(range(0x80, 0xC0))   # and continuation bytes
@@ -95,6 +95,7 @@ def repetition_rules(documents: DataFrame, window: int = 5, max_covered: float =
     ``longest_repeat``. ``with_spans`` adds ``repeats``, the maximal repeats as
     (first word, words). Other columns are ignored.
     """
+    @tidy
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
             texts = [(t or "").encode() for t in batch.column("text").to_pylist()]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.workers import slices
+from tessera.llm.workers import slices, tidy
 from tessera.store import TableStore
 
 #: Fingerprints of a tile; larger groups are cut into several tiles.
@@ -50,6 +50,7 @@ def simhash(text: str, shingle: int = 3) -> int:
 def fingerprints(documents: DataFrame, shingle: int = 3, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """``id`` and ``fingerprint`` (64 bits as a signed number) of every whole text."""
+    @tidy
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             marks = np.array([simhash(t or "", shingle) for t in batch.column("text").to_pylist()],
@@ -111,6 +112,7 @@ def near_fingerprints(marks: DataFrame, radius: int) -> DataFrame:
                  & ((F.col("a.ones") < F.col("b.ones")) | (F.col("a.part") <= F.col("b.part")))
                  ).select("a.tile", F.col("b.tile").alias("other"))
 
+    @tidy
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links: list[tuple[int, int]] = []

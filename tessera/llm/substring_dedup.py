@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.workers import slices
+from tessera.llm.workers import slices, tidy
 from tessera.store import TableStore
 
 ROUNDS = 4
@@ -135,6 +135,7 @@ def distinct_marks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 def build_blocks(documents: DataFrame, text_column: str, window: int) -> DataFrame:
     """Documents in compressed blocks with the symbols that represent their windows."""
+    @tidy
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, packer = TaskContext.get().partitionId() << 32, zstandard.ZstdCompressor(level=1)
         for number, batch in enumerate(slices(batches, "text", 6 << 20)):
@@ -231,6 +232,7 @@ def remove_repeats(documents: DataFrame, window: int = 35, text_column: str = "t
     collected = lambda answers, name: answers.groupBy("block").agg(
         F.array_sort(F.collect_list(F.struct("part", "repeated"))).alias(name))
 
+    @tidy
     def deal_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, marks, twice in zip(*(c.to_pylist() for c in batch.columns)):
@@ -240,6 +242,7 @@ def remove_repeats(documents: DataFrame, window: int = 35, text_column: str = "t
     shared = collected(store.materialize(repeated_marks(symbols, parts), "symbols"), "symbols")
     left = blocks.drop("marks", "twice").join(shared, "block")
 
+    @tidy
     def deal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
@@ -253,6 +256,7 @@ def remove_repeats(documents: DataFrame, window: int = 35, text_column: str = "t
     windows = left.drop("rows", "missing").mapInArrow(deal_windows, dealt)
     verified = collected(store.materialize(repeated_marks(windows, parts), "windows"), "windows")
 
+    @tidy
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):

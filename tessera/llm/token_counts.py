@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe_model import MergeTable
-from tessera.llm.workers import slices, worker_cache
+from tessera.llm.workers import slices, tidy, worker_cache
 
 #: Runs of text kept by a worker; the store is emptied when it is full.
 KEPT_RUNS = 1_000_000
@@ -108,6 +108,7 @@ def count_tokens(documents: DataFrame, vocabulary: str, limit: int = 1024,
     with open(vocabulary, encoding="utf-8") as file:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
 
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = worker_cache(("token counter", hash(shared.value)),
                                lambda: TokenCounter(shared.value))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tessera.llm.workers import slices
+from tessera.llm.workers import slices, tidy
 
 ORDERS = (4, 5)
 #: Odd multipliers, one for each place in an n-gram and one for the whole.
@@ -107,6 +107,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, train_rows: int = 80
     # The sample is bounded by train_rows, so its ids always fit a broadcast.
     rows = texts.where("text is not null").join(F.broadcast(sample), "id")
 
+    @tidy
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = [np.unique(np.concatenate([np.zeros(0, np.uint64), *ngram_hashes(t)])).tobytes()
@@ -114,6 +115,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, train_rows: int = 80
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), pa.array(found, pa.binary())], names=["label", "features"])
 
+    @tidy
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, found = [], []
         for batch in batches:
@@ -160,6 +162,7 @@ def score_toxicity(documents: DataFrame, model: tuple[np.ndarray, np.ndarray, fl
     kept = [c for c in documents.columns if c.lower() != score_column.lower()]
     rows = documents.select(*[F.col(f"`{c}`") for c in kept])
 
+    @tidy
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = ToxicityScorer(*shared.value)
         for batch in slices(batches, text_column):

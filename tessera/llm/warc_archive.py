@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.workers import slices
+from tessera.llm.workers import slices, tidy
 
 DICTIONARY_MAGIC = 0x184D2A5D
 #: Frames with a magic number from 0x184D2A50 to 0x184D2A5F hold no data.
@@ -166,6 +166,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, id_column:
                        & (F.sha1("html") == F.col("same")), "left")
              .select(F.col("id").cast("string").alias("id"), "uri", "refers_to", "html"))
 
+    @tidy
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary)
         encoder = zstandard.ZstdCompressor(level=3, dict_data=shared, write_checksum=False)
@@ -193,6 +194,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
     schema = ("record_id string, target_uri string, record_type string, payload_bytes bigint, "
               "payload_digest string, refers_to string" + ", payload binary" * with_payload)
 
+    @tidy
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.schema([(n, pa.int64() if n == "payload_bytes" else
                             pa.binary() if n == "payload" else pa.string()) for n in names])

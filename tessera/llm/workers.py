@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
 import sys
 import types
 from collections.abc import Callable, Iterator
@@ -24,6 +26,22 @@ def worker_cache(key: object, build: Callable[[], object]) -> object:
     return held[key]
 
 
+def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """Give freed memory back to the system when a task's function has ended.
+
+    Idle Python workers stay alive beside their executor and share its memory;
+    without this each keeps the most that any of its tasks has needed.
+    """
+    @functools.wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        if hasattr(library := ctypes.CDLL(None), "malloc_trim"):      # only the GNU library has it
+            library.malloc_trim(0)
+
+    return run
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str,
            max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``max_bytes`` of text at most.
