@@ -16,14 +16,24 @@ from pyspark.sql import functions as F
 from tessera.functions.lease import lease_label, remaining_months
 from tessera.functions.text import NULL_TOKENS
 from tessera.operators.deliveries import delivery_audit as audit_deliveries
+from tessera.operators.deliveries import staging_lag
 from tessera.operators import profile as P
+from tessera.plans import price_context as C
 from tessera.plans import reports as Q
-from tessera.plans.resale import CATEGORY_COLUMNS, ResaleRun
+from tessera.plans import run_comparison as X
+from tessera.plans.resale import CATEGORY_COLUMNS, SHARED_STAGES, ResaleRun
 from tessera.plans import job as J
 from tessera.settings import RunSettings, all_settings, settings_from_table
 from tessera.sources import staging as S
 from tessera.store import TableStore
-from tessera.sources.tables import DELIVERIES, RECORDS, RUN_SETTINGS, SOURCE_FILES, read_table
+from tessera.sources.tables import (
+    DELIVERIES,
+    RECORDS,
+    RUN_SETTINGS,
+    SOURCE_FILES,
+    STAGING_LEDGER,
+    read_table,
+)
 
 PROFILED_COLUMNS = S.CANONICAL_COLUMNS + ("source_file", "source_row_number")
 DISTRIBUTION_COLUMNS = ("town", "flat_type", "flat_model", "storey_range")
@@ -326,6 +336,47 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_deliveries(read_table(spark, data_dir, DELIVERIES))
 
 
+def delivery_staging_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from the first complete delivery of each object to its staging."""
+    return staging_lag(read_table(spark, data_dir, DELIVERIES),
+                       read_table(spark, data_dir, STAGING_LEDGER))
+
+
+# ---- context for single prices ---------------------------------------------
+
+def anomaly_comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest comparable sales beside each flagged price."""
+    return C.comparable_sales(load_run(spark, data_dir))
+
+
+def town_flat_type_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chained monthly index of the unit price per town and flat type."""
+    return C.repeat_sale_index(load_run(spark, data_dir))
+
+
+def resale_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected prices of the sales of 2016, learned from earlier sales."""
+    return C.price_estimates(load_run(spark, data_dir), 2016)
+
+
+# ---- comparisons of runs and zones -----------------------------------------
+
+def zone_reread_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between every zone and its written CSV files, column by column."""
+    return X.zone_roundtrip(spark, load_run(spark, data_dir), J.output_root(spark, "roundtrip"))
+
+
+def restated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that end differently once the files delivered from 2016 on are included."""
+    records, files, log = (read_table(spark, data_dir, t) for t in (RECORDS, SOURCE_FILES, DELIVERIES))
+    settings = settings_from_table(read_table(spark, data_dir, RUN_SETTINGS), "default")
+    shared = SHARED_STAGES | {"transformed"}
+    earlier, later = (
+        ResaleRun(records, X.delivered_files(files, log, before), settings,
+                  store=TableStore.for_session(spark), shared=shared)
+        for before in ("2016-01-01 00:00:00", None))
+    return X.restated_records(earlier, later)
+
 
 # ---- whole job and published zones -----------------------------------------
 
@@ -372,7 +423,9 @@ def settings_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
             m = J.run_resale_job(spark, records, files, settings,
                                  f"{root}/{settings.config_id}").first()
             counts = [m[z] for z in BACKFILL_ZONES]
-        except (S.NoSourceFileSelected, S.MissingRequiredColumns):
+        except (S.NoSourceFileSelected, S.MissingRequiredColumns) as stopped:
+            spark.createDataFrame([(settings.config_id, str(stopped))], "config_id string, error string") \
+                .coalesce(1).write.json(f"{root}/{settings.config_id}/error")
             counts = [None] * len(BACKFILL_ZONES)
         rows.append((settings.config_id, selected, *counts))
     schema = "config_id string, selected_files bigint, " + ", ".join(

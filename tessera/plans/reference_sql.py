@@ -419,6 +419,43 @@ SELECT object_path, count(*) AS attempts,
        arg_max(byte_count, (delivered_at, delivery_id)) FILTER (WHERE status = 'complete') AS last_complete_bytes
 FROM d GROUP BY object_path"""
 
+DELIVERY_STAGING_LAG_SQL = """
+WITH d AS (SELECT DISTINCT delivery_id, object_path, delivered_at FROM file_deliveries WHERE status = 'complete'),
+o AS (SELECT object_path, min(delivered_at) AS first_complete_at FROM d GROUP BY object_path),
+e AS (SELECT DISTINCT entry_id, object_path, logged_at, outcome FROM ingestion_ledger JOIN d USING (delivery_id)),
+s AS (SELECT o.*, (SELECT min(logged_at) FROM e WHERE e.object_path = o.object_path AND outcome = 'staged')
+             AS first_staged_at FROM o)
+SELECT *, (SELECT count(*) FROM e WHERE e.object_path = s.object_path AND outcome = 'failed'
+           AND (first_staged_at IS NULL OR logged_at < first_staged_at)) AS failed_attempts,
+       CAST(floor((epoch_us(first_staged_at) - epoch_us(first_complete_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM s"""
+
+ANOMALY_COMPARABLE_SALES_SQL = _CTES + """
+SELECT a.source_path, a.source_row_number,
+       CAST(row_number() OVER (PARTITION BY a.source_path, a.source_row_number
+         ORDER BY c.month_date DESC, abs(c.floor_area_sqm - a.floor_area_sqm), c.source_path, c.source_row_number)
+         AS INTEGER) AS rank,
+       c.source_path AS comparable_path, c.source_row_number AS comparable_row_number,
+       c.month_date AS comparable_month_date, c.price_per_sqm AS comparable_price_per_sqm,
+       a.price_per_sqm / c.price_per_sqm AS price_ratio
+FROM cleaned a JOIN cleaned c USING (town, street_name, flat_type)
+WHERE a.is_anomalous_price AND NOT c.is_anomalous_price AND c.month_date <= a.month_date
+QUALIFY rank <= 5"""
+
+TOWN_FLAT_TYPE_PRICE_INDEX_SQL = _CTES + """
+, m AS (SELECT town, flat_type, hash(street_name, block, storey_range, floor_area_sqm, flat_model,
+                                     lease_commence_date) AS unit,
+               12 * year(month_date) + month(month_date) AS n, avg(price_per_sqm) AS p
+        FROM cleaned WHERE NOT is_anomalous_price GROUP BY ALL),
+l AS (SELECT town, flat_type, lag(n) OVER w AS a, n AS b, ln(p / lag(p) OVER w) / (n - lag(n) OVER w) AS g
+      FROM m WINDOW w AS (PARTITION BY town, flat_type, unit ORDER BY n)),
+c AS (SELECT town, flat_type, unnest(range(min(a), max(b) + 1)) AS n FROM l WHERE a IS NOT NULL GROUP BY town, flat_type),
+f AS (SELECT c.town, c.flat_type, c.n, count(l.g) AS pairs, coalesce(avg(l.g), 0) AS g
+      FROM c LEFT JOIN l ON c.town = l.town AND c.flat_type = l.flat_type AND l.a < c.n AND c.n <= l.b GROUP BY ALL)
+SELECT town, flat_type, make_date(CAST((n - 1) // 12 AS INTEGER), CAST((n - 1) % 12 + 1 AS INTEGER), 1) AS month_date,
+       pairs, exp(g) AS growth_factor, 100 * exp(sum(g) OVER (PARTITION BY town, flat_type ORDER BY n)) AS price_index
+FROM f"""
+
 MONTHLY_PRICE_SUMMARY_SQL = _CTES + """
 SELECT month_date, town, flat_type, count(*) AS sales, avg(resale_price) AS mean_price,
        quantile_cont(resale_price, 0.5) AS median_price, quantile_cont(price_per_sqm, 0.5) AS median_price_per_sqm
@@ -594,6 +631,9 @@ REFERENCE_SQL: dict[str, str] = {
     "reconciliation_checks": RECONCILIATION_CHECKS_SQL,
     "ordered_preview": ORDERED_PREVIEW_SQL,
     "delivery_audit": DELIVERY_AUDIT_SQL,
+    "delivery_staging_lag": DELIVERY_STAGING_LAG_SQL,
+    "anomaly_comparable_sales": ANOMALY_COMPARABLE_SALES_SQL,
+    "town_flat_type_price_index": TOWN_FLAT_TYPE_PRICE_INDEX_SQL,
     "monthly_price_summary": MONTHLY_PRICE_SUMMARY_SQL,
     "yoy_town_price_change": YOY_TOWN_PRICE_CHANGE_SQL,
     "rolling_three_month_psm": ROLLING_THREE_MONTH_PSM_SQL,

@@ -8,6 +8,8 @@ shuffle), so no raw group is ever gathered into one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,37 +65,21 @@ def failure_examples(run: ResaleRun, k: int = 5) -> DataFrame:
         "month", "town", "storey_range", "resale_price")
 
 
-def _outcome_counts(run: ResaleRun, by: list[Column], names: list[str]) -> DataFrame:
-    """Staged rows split into rule failures, duplicate losses and kept rows per key."""
-    tag = [
-        run.validation_failures.select(*by, F.lit(1).alias("_o")),
-        run.duplicate_rejects.select(*by, F.lit(2).alias("_o")),
-        run.cleaned.select(*by, F.lit(3).alias("_o")),
-    ]
-    union = tag[0].unionByName(tag[1]).unionByName(tag[2])
-    return union.groupBy(*names).agg(
-        F.count(F.lit(1)).alias("staged_rows"),
-        _sum_int(F.col("_o") == 1).alias("validation_failed"),
-        _sum_int(F.col("_o") == 2).alias("duplicate_failed"),
-        _sum_int(F.col("_o") == 3).alias("cleaned_rows"),
-    )
+def _outcome_counts(run: ResaleRun, by: str) -> DataFrame:
+    """Per key: rows before validation, rule failures, duplicate losses, kept and flagged rows.
+
+    Every count comes from its own stage, so that rows lost between stages show.
+    """
+    stages = {"staged_rows": run.standardized, "validation_failed": run.validation_failures,
+              "duplicate_failed": run.duplicate_rejects, "cleaned_rows": run.cleaned,
+              "anomalies": run.anomaly_review}
+    rows = [df.select(by, F.lit(name).alias("stage")) for name, df in stages.items()]
+    return reduce(DataFrame.unionByName, rows).groupBy(by).agg(
+        *[_sum_int(F.col("stage") == name).alias(name) for name in stages])
 
 
 def source_file_quality_scorecard(run: ResaleRun) -> DataFrame:
-    tag = [
-        run.validation_failures.select("source_path", F.lit(1).alias("_o"), F.lit(False).alias("_a")),
-        run.duplicate_rejects.select("source_path", F.lit(2).alias("_o"), F.lit(False).alias("_a")),
-        run.cleaned.select("source_path", F.lit(3).alias("_o"), F.col("is_anomalous_price").alias("_a")),
-    ]
-    union = tag[0].unionByName(tag[1]).unionByName(tag[2])
-    agg = union.groupBy("source_path").agg(
-        F.count(F.lit(1)).alias("staged_rows"),
-        _sum_int(F.col("_o") == 1).alias("validation_failed"),
-        _sum_int(F.col("_o") == 2).alias("duplicate_failed"),
-        _sum_int(F.col("_o") == 3).alias("cleaned_rows"),
-        _sum_int(F.col("_a")).alias("anomalies"),
-    )
-    return agg.select(
+    return _outcome_counts(run, "source_path").select(
         "source_path", F.substring_index("source_path", "/", -1).alias("source_file"),
         "staged_rows", "validation_failed", "duplicate_failed", "cleaned_rows", "anomalies",
         ((F.col("validation_failed") + F.col("duplicate_failed")) / F.col("staged_rows"))
@@ -101,9 +87,7 @@ def source_file_quality_scorecard(run: ResaleRun) -> DataFrame:
 
 
 def month_quality_counts(run: ResaleRun) -> DataFrame:
-    return _outcome_counts(run, [F.col("month_date")], ["month_date"]).select(
-        "month_date", F.col("staged_rows").cast("bigint"), "validation_failed",
-        "duplicate_failed", "cleaned_rows")
+    return _outcome_counts(run, "month_date").drop("anomalies")
 
 
 # ---- duplicates ------------------------------------------------------------

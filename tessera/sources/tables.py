@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 RECORDS = "resale_records"
 SOURCE_FILES = "source_files"
 DELIVERIES = "file_deliveries"
+STAGING_LEDGER = "ingestion_ledger"
 RUN_SETTINGS = "run_settings"
 
 

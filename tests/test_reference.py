@@ -9,7 +9,8 @@ from rowcompare import diff_rows
 from tessera.plans import queries
 from tessera.plans.reference_sql import REFERENCE_SQL
 
-TABLES = ("resale_records", "source_files", "run_settings", "file_deliveries")
+TABLES = ("resale_records", "source_files", "run_settings", "file_deliveries",
+          "ingestion_ledger")
 BATCH_JOBS = sorted(n for n in REFERENCE_SQL if hasattr(queries, n))
 
 
