@@ -25,39 +25,43 @@ from pyspark.sql import DataFrame
 from tessera.llm.bpe_model import MergeTable
 from tessera.llm.workers import slices, tidy, worker_cache
 
-#: Runs kept by a worker, about 80 MB; the store is emptied when it is full.
-KEPT_RUNS = 200_000
+#: Runs kept in each of a worker's two stores, about 160 MB together.
+KEPT_RUNS = 400_000
 
 WORD_PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 
-def merge_symbols(symbols: list[int],
-                  merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """The ids that are left when no adjacent pair can merge any more."""
+def merge_symbols(symbols: list[int], ranks: dict[tuple[int, int], int],
+                  merged: dict[int, int]) -> list[int]:
+    """The ids that are left when no adjacent pair can merge any more.
+
+    ``ranks`` holds the rank of each pair, ``merged`` the id that a rank makes.
+    """
     n = len(symbols)
     after = list(range(1, n + 1))
     before = list(range(-1, n - 1))
-    queue = [merges[pair][0] * n + i for i, pair in enumerate(zip(symbols, symbols[1:]))
-             if pair in merges]
+    waiting = [*map(ranks.get, zip(symbols, symbols[1:])), None]   # rank of the pair at each place
+    queue = [rank * n + i for i, rank in enumerate(waiting) if rank is not None]
     heapify(queue)
     while queue:
         rank, i = divmod(heappop(queue), n)
-        j = after[i]
-        if j == n or symbols[i] < 0:
-            continue
-        found = merges.get((symbols[i], symbols[j]))
-        if found is None or found[0] != rank:
+        if waiting[i] != rank:
             continue                                    # the pair has changed: stale
-        symbols[i], symbols[j] = found[1], -1
+        j = after[i]
+        symbols[i], symbols[j] = merged[rank], -1
+        waiting[i] = waiting[j] = None
         k = after[i] = after[j]
         if k < n:
             before[k] = i
-            if (ahead := merges.get((found[1], symbols[k]))) is not None:
-                heappush(queue, ahead[0] * n + i)
+            ahead = waiting[i] = ranks.get((symbols[i], symbols[k]))
+            if ahead is not None:
+                heappush(queue, ahead * n + i)
         h = before[i]
-        if h >= 0 and (behind := merges.get((symbols[h], found[1]))) is not None:
-            heappush(queue, behind[0] * n + h)
+        if h >= 0:
+            behind = waiting[h] = ranks.get((symbols[h], symbols[i]))
+            if behind is not None:
+                heappush(queue, behind * n + h)
     return [s for s in symbols if s >= 0]
 
 
@@ -66,46 +70,52 @@ class WordCodec:
 
     def __init__(self, content: str) -> None:
         self.table = MergeTable.parse(content)
-        self.runs: dict[bytes, tuple[int, str, str]] = {}
+        self.ranks = {pair: rank for pair, (rank, _) in self.table.merges.items()}
+        self.merged = dict(self.table.merges.values())
+        self.token_of = {str(i): token for i, token in enumerate(self.table.tokens)}
+        self.runs: dict[bytes, str] = {}
+        self.older: dict[bytes, str] = {}
 
     def encode_run(self, run: bytes) -> list[int]:
         """Ids of a text without white space between its words."""
         # Letter by letter, so a capital sigma has one lower-case form anywhere.
-        text = unicodedata.normalize("NFC", run.decode()).replace("Σ", "σ").lower()
+        text = run.decode().lower() if run.isascii() else unicodedata.normalize(
+            "NFC", run.decode()).replace("Σ", "σ").lower()
         ids: list[int] = []
         for piece in WORD_PIECES.findall(text):
             raw = piece.encode()
             symbols = [self.table.first_ids[b] for b in raw]
             symbols[-1] = self.table.last_ids[raw[-1]]
-            ids += merge_symbols(symbols, self.table.merges)
+            ids += merge_symbols(symbols, self.ranks, self.merged)
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join([self.table.tokens[i] for i in ids])
+    def run_ids(self, run: bytes) -> str:
+        """Ids of a run, joined by spaces.
 
-    def kept(self, run: bytes) -> tuple[int, str, str]:
-        """Number of tokens, ids and decoded text of a run, as they are joined."""
-        ids = self.encode_run(run)
+        A full store becomes the older one, and runs that are met again move
+        back, so frequent runs are never encoded anew.
+        """
+        ids = self.runs.get(run, self.older.get(run))
+        if ids is None:
+            ids = " ".join(map(str, self.encode_run(run)))
         if len(self.runs) >= KEPT_RUNS:
-            self.runs.clear()
-        found = self.runs[run] = (len(ids), " ".join(map(str, ids)), self.decode(ids))
-        return found
-
-    def convert(self, text: str) -> tuple[int, str, str]:
-        """Number of tokens, ids as text, and the decoded text of a whole text."""
-        runs = self.runs
-        parts: list[tuple[int, str, str]] = []
+            self.older, self.runs = self.runs, {}
+        self.runs[run] = ids
+        return ids
+
+    def encode(self, text: str) -> str:
+        """Ids of a whole text, joined by spaces."""
+        runs, parts = self.runs, []
         for k, piece in enumerate(self.table.special.split(text) if self.table.special else [text]):
             if k % 2:
-                i = self.table.special_ids[piece]
-                parts.append((1, str(i), self.table.tokens[i]))
+                parts.append(str(self.table.special_ids[piece]))
             else:
-                parts += [runs.get(r) or self.kept(r) for r in piece.encode().split()]
-        parts = [p for p in parts if p[0]]
-        if not parts:
-            return 0, "", ""
-        counts, ids, decoded = zip(*parts)
-        return sum(counts), " ".join(ids), " ".join(decoded)
+                parts += [runs.get(r) or self.run_ids(r) for r in piece.encode().split()]
+        return " ".join(filter(None, parts))
+
+    def decode(self, ids: str) -> str:
+        """The vocabulary strings of ids that are joined by spaces."""
+        return " ".join(map(self.token_of.__getitem__, ids.split()))
 
 
 def encode_documents(documents: DataFrame, vocabulary: str, id_column: str = "doc_id",
@@ -127,8 +137,9 @@ def encode_documents(documents: DataFrame, vocabulary: str, id_column: str = "do
         for batch in slices(batches, "text"):
             rows = []
             for text in batch.column("text").to_pylist():
-                count, ids, decoded = codec.convert(text or "")
-                rows.append((count, hashlib.sha256(ids.encode()).hexdigest(),
+                ids = codec.encode(text or "")
+                decoded = codec.decode(ids)
+                rows.append((ids.count(" ") + bool(ids), hashlib.sha256(ids.encode()).hexdigest(),
                              hashlib.sha256(decoded.encode()).hexdigest(),
                              *((ids, decoded) if with_text else ())))
             columns = list(zip(*rows))
