@@ -7,10 +7,12 @@ selection depends on the file alone.
 
 Two designs, both restartable from their checkpoint folder:
 
-* :func:`start_ingest` stages files as they land. Each micro-batch records its
-  deliveries in a ledger folder named after the batch id and overwrites the
-  staging partitions of the files it delivers, so a replayed batch rewrites
-  the same data and a re-delivered file replaces its rows.
+* :func:`start_ingest` stages files as they land. Each micro-batch writes the
+  rows of the files it delivers, then its deliveries in a ledger, both in a
+  folder named after the batch id, so a replayed batch rewrites the same data.
+  The ledger names the batch that holds a file's current rows: a re-delivered
+  file replaces all its earlier rows, also when none of the new ones is in the
+  period.
 * :func:`start_running_counts` keeps running aggregates in Spark's state
   store. A row's rule outcome depends on category frequencies over every
   available file, so the state is keyed by the row-local outcome *and* the
@@ -69,19 +71,15 @@ def ingest_batch_writer(records: DataFrame, source_files: DataFrame, settings: R
     objects = file_objects(source_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        deliveries = batch.dropDuplicates(["delivery_id"])
-        deliveries.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{ledger_dir}/batch_id={batch_id}")
-        landed = deliveries.where(F.col("status") == "complete").select("object_path").distinct()
+        landed = batch.where(F.col("status") == "complete").select("object_path").distinct()
         files = objects.join(landed, "object_path", "left_semi").select("file_path")
-        if not files.limit(1).collect():
-            return
-        mine = records.join(files, "file_path", "left_semi")
-        listing = source_files.join(files, "file_path", "left_semi")
-        staged = staged_by_file(mine, listing, settings) \
-            .withColumn("file_key", F.xxhash64("source_path"))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_key").parquet(staging_dir))
+        if files.limit(1).collect():
+            mine = records.join(files, "file_path", "left_semi")
+            listing = source_files.join(files, "file_path", "left_semi")
+            staged_by_file(mine, listing, settings).write.mode("overwrite") \
+                .parquet(f"{staging_dir}/batch_id={batch_id}")
+        batch.dropDuplicates(["delivery_id"]).write.mode("overwrite") \
+            .parquet(f"{ledger_dir}/batch_id={batch_id}")
 
     return write
 
@@ -98,17 +96,30 @@ def start_ingest(log: DataFrame, records: DataFrame, source_files: DataFrame,
             .start())
 
 
+def delivered_files(spark: SparkSession, source_files: DataFrame, ledger_dir: str) -> DataFrame:
+    """CSV files with complete deliveries, and the batch that holds their current rows."""
+    complete = spark.read.parquet(ledger_dir).where(F.col("status") == "complete") \
+        .groupBy("object_path").agg(
+            F.count_distinct("delivery_id").alias("complete_deliveries"),
+            F.max("delivered_at").alias("last_complete_at"), F.max("batch_id").alias("batch_id"))
+    return file_objects(source_files).join(complete, "object_path")
+
+
+def current_rows(spark: SparkSession, source_files: DataFrame, staging_dir: str,
+                 ledger_dir: str) -> DataFrame:
+    """Staged rows of every file as last delivered; needs at least one staged batch."""
+    current = delivered_files(spark, source_files, ledger_dir) \
+        .select(F.col("file_path").alias("source_path"), "batch_id")
+    return spark.read.parquet(staging_dir).join(current, ["source_path", "batch_id"], "left_semi")
+
+
 def ingest_summary(spark: SparkSession, source_files: DataFrame, staging_dir: str,
                    ledger_dir: str) -> DataFrame:
     """Per staged-or-available CSV file: its object, complete deliveries and staged rows."""
-    ledger = spark.read.parquet(ledger_dir).dropDuplicates(["delivery_id"])
-    complete = ledger.where(F.col("status") == "complete").groupBy("object_path").agg(
-        F.count_distinct("delivery_id").alias("complete_deliveries"),
-        F.max("delivered_at").alias("last_complete_at"))
-    files = file_objects(source_files).join(complete, "object_path", "inner")
+    files = delivered_files(spark, source_files, ledger_dir)
     if path_exists(spark, staging_dir):
-        staged = spark.read.parquet(staging_dir).groupBy("source_path") \
-            .agg(F.count(F.lit(1)).alias("staged_rows"))
+        staged = current_rows(spark, source_files, staging_dir, ledger_dir) \
+            .groupBy("source_path").agg(F.count(F.lit(1)).alias("staged_rows"))
     else:
         staged = spark.createDataFrame([], "source_path string, staged_rows bigint")
     return files.join(staged, files.file_path == staged.source_path, "left").select(
