@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from tessera.llm.bpe_model import MergeTable
 from tessera.llm.workers import slices, tidy, worker_cache
 
-#: Runs kept in each of a worker's two stores, about 160 MB together.
-KEPT_RUNS = 400_000
+#: Runs kept in each of a worker's two stores, about 60 MB together.
+KEPT_RUNS = 200_000
 
 WORD_PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
