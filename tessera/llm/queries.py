@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe_codec import encode_documents
+from tessera.llm.filter_audit import audit_filters
 from tessera.llm.language_model import score_documents
 from tessera.llm.mixing import Weight, plan_mix, word_count
+from tessera.llm.ngram_join import similar_documents
+from tessera.llm.ranked_search import build_index, search
 from tessera.llm.repetition import repetition_rules
 from tessera.llm.simhash_dedup import near_duplicates
 from tessera.llm.substring_dedup import remove_repeats
@@ -21,6 +24,7 @@ from tessera.llm.token_counts import count_tokens
 from tessera.llm.toxicity import held_out, score_toxicity, train_toxicity
 from tessera.llm.warc_archive import read_archives, write_archives
 from tessera.session import new_work_dir
+from tessera.store import TableStore
 
 
 def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -93,3 +97,20 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere too."""
     documents = read(spark, folder).select("doc_id", "text")
     return remove_repeats(documents, window=35).select("row.doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = TableStore.for_session(spark).materialize(build_index(read(spark, folder)), "index")
+    return search(index, read(spark, folder, "benchmark"), k=10)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of applying them."""
+    labels = read(spark, folder, "labels").select("doc_id", F.col("quality").alias("good"), "toxic")
+    return audit_filters(read(spark, folder), labels)
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their runs of five words."""
+    return similar_documents(read(spark, folder), width=5, percent=80)
