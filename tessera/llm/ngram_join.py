@@ -7,8 +7,8 @@ fragments; how much two candidates share is counted in each fragment and summed.
 
 Groups can be large: a text may have thousands of edited copies. Their members
 are first compared with the one that has the fewest n-grams of its own, which is
-mostly the text they derive from. Only members that are still apart afterwards
-are compared with one another.
+mostly the text they derive from. Afterwards only those that are still apart from
+most of their group are compared with its other members.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.substring_dedup import block_texts, window_hashes, window_starts, word_hashes
+from tessera.llm.substring_dedup import block_texts, window_hashes
 from tessera.llm.workers import slices, tidy
 from tessera.store import TableStore
 
@@ -32,24 +32,34 @@ from tessera.store import TableStore
 GRAMS_PER_RANGE = 4_000_000
 #: N-grams of the longest document in each fragment of the order, on average.
 GRAMS_PER_FRAGMENT = 4096
-#: Members are compared with one another once that takes fewer pairs than this for each of them.
-PAIRS_PER_MEMBER = 8
+
+
+class WordHashes(dict):
+    """Hashes of words, each computed once."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = xxhash.xxh64_intdigest(word)
+        return number
 
 
 def gram_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     """Sorted distinct hashes of the n-grams of each text; a shorter text is one n-gram."""
-    words, lengths = word_hashes(texts)
-    starts = np.flatnonzero(window_starts(lengths, width))
-    grams, counts = window_hashes(words, starts, width), np.maximum(lengths - width + 1, 0)
-    sets = [np.unique(g) for g in np.split(grams, np.cumsum(counts)[:-1])]
-    first = np.cumsum(lengths) - lengths
-    for i in np.flatnonzero((lengths > 0) & (lengths < width)):
-        sets[i] = window_hashes(words, first[i:i + 1], int(lengths[i]))
+    known, sets = WordHashes(), []
+    for text in texts:
+        words = text.split()
+        hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        grams = np.sort(window_hashes(hashes, np.arange(max(len(words) - width, 0) + 1), min(width, len(words)))
+                        if words else hashes)
+        sets.append(grams[np.diff(grams, prepend=~grams[:1]) != 0])
     return sets
 
 
 def build_blocks(documents: DataFrame, width: int, id_column: str, text_column: str) -> DataFrame:
-    """Documents in blocks: their sets' sizes and names, and one text for each distinct set."""
+    """Documents in blocks: their sets' sizes and names, and one text for each distinct set.
+
+    ``marks`` are the distinct n-grams of a block, sorted, and ``times`` the
+    number of its distinct sets that hold each.
+    """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = f"id:{rows.schema['id'].dataType.simpleString()},size:bigint,set:binary"
 
@@ -64,18 +74,21 @@ def build_blocks(documents: DataFrame, width: int, id_column: str, text_column:
             rows = pa.StructArray.from_arrays(
                 [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary())],
                 names=["id", "size", "set"])
+            marks, times = np.unique(np.concatenate([sets[i] for i in distinct] or [np.zeros(0, np.uint64)]),
+                                     return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([task | number]), pa.array([sum(len(sets[i]) for i in distinct)], pa.int64()),
+                [pa.array([task | number]), pa.array([marks.tobytes()], pa.binary()),
+                 pa.array([times.astype(np.uint32).tobytes()], pa.binary()),
                  pa.ListArray.from_arrays([0, len(batch)], rows),
                  pa.array([[len(texts[i]) for i in distinct]], pa.list_(pa.int32())),
                  pa.array([packer.compress(b"".join(texts[i] for i in distinct))], pa.binary())],
-                names=["block", "grams", "documents", "sizes", "packed"])
+                names=["block", "marks", "times", "documents", "sizes", "packed"])
 
     return rows.mapInArrow(
-        build, f"block bigint, grams bigint, documents array<struct<{kind}>>, sizes array<int>, packed binary")
+        build, f"block bigint, marks binary, times binary, documents array<struct<{kind}>>, sizes array<int>, packed binary")
 
 
-def gram_frequencies(blocks: DataFrame, width: int, parts: int) -> DataFrame:
+def gram_frequencies(blocks: DataFrame, parts: int) -> DataFrame:
     """For each block, how frequent its distinct n-grams are in the corpus.
 
     Blocks deal their distinct n-grams out in ranges of hashes, so a block sends
@@ -88,11 +101,8 @@ def gram_frequencies(blocks: DataFrame, width: int, parts: int) -> DataFrame:
     @tidy
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, sizes, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                if not sizes:
-                    continue
-                grams, times = np.unique(np.concatenate(gram_sets(block_texts(sizes, packed), width)),
-                                         return_counts=True)
+            for block, marks, times in zip(*(c.to_pylist() for c in batch.columns)):
+                grams, times = np.frombuffer(marks, np.uint64), np.frombuffer(times, np.uint32)
                 cuts = np.r_[0, np.searchsorted(grams, bounds), len(grams)]
                 used = np.flatnonzero(np.diff(cuts))
                 place = (grams * np.uint64(parts) >> np.uint64(32)).astype(np.uint32)
@@ -100,7 +110,7 @@ def gram_frequencies(blocks: DataFrame, width: int, parts: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block] * len(used), pa.int64()), pa.array(used, pa.int32()),
                      pa.array([place[a:b].tobytes() for a, b in ranges], pa.binary()),
-                     pa.array([times[a:b].astype(np.uint32).tobytes() for a, b in ranges], pa.binary())],
+                     pa.array([times[a:b].tobytes() for a, b in ranges], pa.binary())],
                     names=["block", "part", "places", "times"])
 
     def count(group: pa.Table) -> pa.Table:
@@ -112,7 +122,7 @@ def gram_frequencies(blocks: DataFrame, width: int, parts: int) -> DataFrame:
         return pa.table({"block": group["block"], "part": group["part"],
                          "powers": pa.array([a.tobytes() for a in answers], pa.binary())})
 
-    dealt = blocks.select("block", "sizes", "packed").mapInArrow(
+    dealt = blocks.select("block", "marks", "times").mapInArrow(
         deal, "block bigint, part int, places binary, times binary")
     return (dealt.groupBy("part").applyInArrow(count, "block bigint, part int, powers binary")
             .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "powers"))).alias("powers")))
@@ -179,60 +189,65 @@ def alike(shared: Column, one: Column, other: Column, percent: int) -> Column:
     return 100 * shared >= percent * (one + other - shared)
 
 
-def similar_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` (with their ``sizes``) that reach the threshold."""
+def count_shared(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """How many n-grams the pairs ``a``, ``b`` have in common, and whether that makes them ``similar``."""
     one = fragments.select(F.col("set").alias("a"), "fragment", F.col("part").alias("part_a"))
     other = fragments.select(F.col("set").alias("b"), "fragment", F.col("part").alias("part_b"))
     partial = pairs.join(one, "a").join(other, ["b", "fragment"]).select(
         "a", "b", "sizes", F.size(F.array_intersect("part_a", "part_b")).alias("shared"))
-    return (partial.groupBy("a", "b", "sizes").agg(F.sum("shared").alias("shared"))
-            .where(alike(F.col("shared"), F.col("sizes.a"), F.col("sizes.b"), percent)).select("a", "b"))
+    return partial.groupBy("a", "b", "sizes").agg(F.sum("shared").alias("shared")).select(
+        "a", "b", "shared", alike(F.col("shared"), F.col("sizes.a"), F.col("sizes.b"), percent).alias("similar"))
+
 
+def candidates(one: DataFrame, other: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members with a common n-gram that may be similar for all that is known.
 
-def linked_sets(sets: DataFrame, percent: int) -> DataFrame | None:
-    """``node`` and ``component`` of all sets that are similar to another one, or None."""
-    spark = sets.sparkSession
-    store = TableStore.for_session(spark)
+    Each side has ``gram``, ``set``, ``size``, ``component``, and the most that the set can
+    share with others ``inside`` and ``outside`` the centre of the n-gram's group. Pairs of
+    one component are left out.
+    """
+    x, y = one.alias("x"), other.alias("y")
+    most = sum(F.least(F.col(f"x.{c}"), F.col(f"y.{c}")) for c in ("inside", "outside"))
+    met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
+                 & alike(most, F.col("x.size"), F.col("y.size"), percent))
+    ends = [F.struct(F.col(f"{side}.set").alias("set"), F.col(f"{side}.size").alias("size")) for side in "xy"]
+    return met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct().select(
+        F.col("a.set").alias("a"), F.col("b.set").alias("b"),
+        F.struct(F.col("a.size").alias("a"), F.col("b.size").alias("b")).alias("sizes"))
+
+
+def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all sets that are similar to another one."""
+    store = TableStore.for_session(sets.sparkSession)
     fragments = store.materialize(cut_order(sets), "fragments")
     members = store.materialize(
-        sets.select("set", "size", "own", F.explode(F.slice("grams", F.lit(1), F.col("first"))).alias("gram")),
-        "members")
-    links, reached, hubs = None, None, 1
-    while True:
-        named = members.withColumn("component", F.col("set")) if reached is None else (
-            members.join(reached.withColumnRenamed("node", "set"), "set", "left")
-            .withColumn("component", F.coalesce("component", "set")))
-        together = named.groupBy("gram", "component").agg(F.count("*").alias("n"))
-        apart = together.groupBy("gram").agg(
-            F.sum("n").alias("n"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-        apart = store.materialize(apart.where("pairs > 0"), f"apart-{hubs}")
-        pairs, entries, largest = apart.agg(F.sum("pairs"), F.sum("n"), F.max("n")).first()
-        if not pairs:
-            return reached
-        left = named.join(apart.select("gram"), "gram")
-        centres = left
-        if pairs > PAIRS_PER_MEMBER * entries and hubs < largest:
-            order = Window.partitionBy("gram").orderBy("own", "set")
-            centres = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs)
-        else:
-            hubs = largest
-        x, y = centres.alias("x"), left.alias("y")
-        close = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent
-        met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component")) & close)
-        if centres is left:                 # each pair would meet twice
-            met = met.where("x.set < y.set")
-        swap = F.col("x.set") > F.col("y.set")
-        ends = lambda c: [F.when(swap, F.col(f"{b}.{c}")).otherwise(F.col(f"{a}.{c}"))
-                          for a, b in (("x", "y"), ("y", "x"))]
-        (a, b), (size_a, size_b) = ends("set"), ends("size")
-        candidates = met.select(a.alias("a"), b.alias("b"), F.struct(size_a.alias("a"), size_b.alias("b"))
-                                .alias("sizes")).distinct()
-        found = store.materialize(similar_pairs(candidates, fragments, percent), f"similar-{hubs}")
-        links = found if links is None else links.union(found)
-        reached = connected_components(links, TableStore.for_session(spark))
-        if hubs >= largest:
-            return reached
-        hubs *= 8
+        sets.select("set", "size", (F.col("size") - F.col("own")).alias("inside"), F.col("size").alias("outside"),
+                    F.explode(F.slice("grams", F.lit(1), F.col("first"))).alias("gram")),
+        "members").withColumn("component", F.col("set"))
+    centres = members.groupBy("gram").agg(
+        F.min(F.struct((F.col("size") - F.col("inside")).alias("own"), *members.drop("gram").columns)).alias("centre"),
+        F.count("*").alias("n")).where("n > 1").select("gram", "centre.*")
+    met = store.materialize(count_shared(candidates(centres, members, percent), fragments, percent), "met")
+    links = met.where("similar").select("a", "b")
+    reached = connected_components(links, TableStore.for_session(sets.sparkSession))
+
+    # What a member shares with the centre also limits what it can share with the others.
+    both = met.select("a", "b", "shared").union(met.select("b", "a", "shared")).toDF("set", "centre", "shared")
+    grouped = (members.drop("component").join(centres.select("gram", F.col("set").alias("centre")), "gram")
+               .join(both, ["set", "centre"], "left").join(reached.withColumnRenamed("node", "set"), "set", "left")
+               .select("gram", "set", "size", F.coalesce("component", "set").alias("component"),
+                       F.coalesce("shared", "inside").alias("inside"),
+                       F.when(F.col("set") == F.col("centre"), 0).when(F.col("shared").isNull(), F.col("inside"))
+                       .otherwise(F.col("inside") - F.col("shared")).alias("outside")))
+    main = (grouped.groupBy("gram", "component").agg(F.count("*").alias("n"))
+            .groupBy("gram").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                 F.count("*").alias("components")).where("components > 1"))
+    apart = grouped.join(main, "gram").where(F.col("component") != F.col("main"))
+    more = store.materialize(count_shared(candidates(apart, grouped, percent), fragments, percent)
+                             .where("similar").select("a", "b"), "more-links")
+    if more.isEmpty():
+        return reached
+    return connected_components(links.union(more), TableStore.for_session(sets.sparkSession))
 
 
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -250,16 +265,15 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, i
     """
     store = TableStore.for_session(documents.sparkSession)
     blocks = store.materialize(build_blocks(documents, width, id_column, text_column), "blocks")
-    parts = int((blocks.agg(F.sum("grams")).first()[0] or 0) // GRAMS_PER_RANGE) + 1
-    sets = store.materialize(candidate_sets(blocks, gram_frequencies(blocks, width, parts), width, percent), "sets")
+    parts = int((blocks.agg(F.sum(F.length("marks") / 8)).first()[0] or 0) // GRAMS_PER_RANGE) + 1
+    sets = store.materialize(candidate_sets(blocks, gram_frequencies(blocks, parts), width, percent), "sets")
     reached = linked_sets(sets, percent)
     rows = blocks.select(F.inline("documents"))
     smallest = rows.where("set is not null").groupBy("set").agg(F.min("id").alias("component_id"))
-    if reached is not None:
-        named = smallest.join(reached.withColumnRenamed("node", "set"), "set", "left").withColumn(
-            "component", F.coalesce("component", "set"))
-        least = named.groupBy("component").agg(F.min("component_id").alias("component_id"))
-        smallest = named.drop("component_id").join(least, "component").select("set", "component_id")
+    named = smallest.join(reached.withColumnRenamed("node", "set"), "set", "left").withColumn(
+        "component", F.coalesce("component", "set"))
+    least = named.groupBy("component").agg(F.min("component_id").alias("component_id"))
+    smallest = named.drop("component_id").join(least, "component").select("set", "component_id")
     return rows.join(smallest, "set", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
         F.when(F.col("set").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))

@@ -111,9 +111,7 @@ def copies() -> list[tuple[int | None, str | None]]:
     return list(enumerate(texts)) + [(900, None), (901, ""), (902, " \n"), (None, "one two"), (3, "two one")]
 
 
-@pytest.mark.parametrize("pairs_per_member", [0, 8])
-def test_similar_documents_equal_brute_force(spark, copies, monkeypatch, pairs_per_member):
-    monkeypatch.setattr(ngram_join, "PAIRS_PER_MEMBER", pairs_per_member)
+def test_similar_documents_equal_brute_force(spark, copies, monkeypatch):
     monkeypatch.setattr(ngram_join, "GRAMS_PER_FRAGMENT", 50)
     monkeypatch.setattr(ngram_join, "GRAMS_PER_RANGE", 2000)
     sets = [grams(t) for _, t in copies]
