@@ -28,8 +28,9 @@ from tessera.llm.substring_dedup import block_texts, window_hashes
 from tessera.llm.workers import slices, tidy
 from tessera.store import TableStore
 
-#: N-grams of the corpus for each range of hashes that one task counts.
-GRAMS_PER_RANGE = 4_000_000
+#: Text of a block, and n-grams of the corpus for each range of hashes that one task counts.
+BLOCK_BYTES = 3 << 20
+GRAMS_PER_RANGE = 2_000_000
 #: N-grams of the longest document in each fragment of the order, on average.
 GRAMS_PER_FRAGMENT = 4096
 
@@ -55,18 +56,14 @@ def gram_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
 
 
 def build_blocks(documents: DataFrame, width: int, id_column: str, text_column: str) -> DataFrame:
-    """Documents in blocks: their sets' sizes and names, and one text for each distinct set.
-
-    ``marks`` are the distinct n-grams of a block, sorted, and ``times`` the
-    number of its distinct sets that hold each.
-    """
+    """Documents in blocks: their sets' sizes and names, and one text for each distinct set."""
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = f"id:{rows.schema['id'].dataType.simpleString()},size:bigint,set:binary"
 
     @tidy
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, packer = TaskContext.get().partitionId() << 32, zstandard.ZstdCompressor(level=1)
-        for number, batch in enumerate(slices(batches, "text", 6 << 20)):
+        for number, batch in enumerate(slices(batches, "text", BLOCK_BYTES)):
             texts = [(t or "").encode().lower() for t in batch.column("text").to_pylist()]
             sets = gram_sets(texts, width)
             names = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
@@ -74,21 +71,18 @@ def build_blocks(documents: DataFrame, width: int, id_column: str, text_column:
             rows = pa.StructArray.from_arrays(
                 [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary())],
                 names=["id", "size", "set"])
-            marks, times = np.unique(np.concatenate([sets[i] for i in distinct] or [np.zeros(0, np.uint64)]),
-                                     return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([task | number]), pa.array([marks.tobytes()], pa.binary()),
-                 pa.array([times.astype(np.uint32).tobytes()], pa.binary()),
+                [pa.array([task | number]), pa.array([sum(len(sets[i]) for i in distinct)], pa.int64()),
                  pa.ListArray.from_arrays([0, len(batch)], rows),
                  pa.array([[len(texts[i]) for i in distinct]], pa.list_(pa.int32())),
                  pa.array([packer.compress(b"".join(texts[i] for i in distinct))], pa.binary())],
-                names=["block", "marks", "times", "documents", "sizes", "packed"])
+                names=["block", "grams", "documents", "sizes", "packed"])
 
     return rows.mapInArrow(
-        build, f"block bigint, marks binary, times binary, documents array<struct<{kind}>>, sizes array<int>, packed binary")
+        build, f"block bigint, grams bigint, documents array<struct<{kind}>>, sizes array<int>, packed binary")
 
 
-def gram_frequencies(blocks: DataFrame, parts: int) -> DataFrame:
+def gram_frequencies(blocks: DataFrame, width: int, parts: int) -> DataFrame:
     """For each block, how frequent its distinct n-grams are in the corpus.
 
     Blocks deal their distinct n-grams out in ranges of hashes, so a block sends
@@ -101,8 +95,12 @@ def gram_frequencies(blocks: DataFrame, parts: int) -> DataFrame:
     @tidy
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, marks, times in zip(*(c.to_pylist() for c in batch.columns)):
-                grams, times = np.frombuffer(marks, np.uint64), np.frombuffer(times, np.uint32)
+            for block, sizes, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                if not sizes:
+                    continue
+                grams, times = np.unique(np.concatenate(gram_sets(block_texts(sizes, packed), width)),
+                                         return_counts=True)
+                times = times.astype(np.uint32)
                 cuts = np.r_[0, np.searchsorted(grams, bounds), len(grams)]
                 used = np.flatnonzero(np.diff(cuts))
                 place = (grams * np.uint64(parts) >> np.uint64(32)).astype(np.uint32)
@@ -122,7 +120,7 @@ def gram_frequencies(blocks: DataFrame, parts: int) -> DataFrame:
         return pa.table({"block": group["block"], "part": group["part"],
                          "powers": pa.array([a.tobytes() for a in answers], pa.binary())})
 
-    dealt = blocks.select("block", "marks", "times").mapInArrow(
+    dealt = blocks.select("block", "sizes", "packed").mapInArrow(
         deal, "block bigint, part int, places binary, times binary")
     return (dealt.groupBy("part").applyInArrow(count, "block bigint, part int, powers binary")
             .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "powers"))).alias("powers")))
@@ -265,8 +263,8 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, i
     """
     store = TableStore.for_session(documents.sparkSession)
     blocks = store.materialize(build_blocks(documents, width, id_column, text_column), "blocks")
-    parts = int((blocks.agg(F.sum(F.length("marks") / 8)).first()[0] or 0) // GRAMS_PER_RANGE) + 1
-    sets = store.materialize(candidate_sets(blocks, gram_frequencies(blocks, parts), width, percent), "sets")
+    parts = int((blocks.agg(F.sum("grams")).first()[0] or 0) // GRAMS_PER_RANGE) + 1
+    sets = store.materialize(candidate_sets(blocks, gram_frequencies(blocks, width, parts), width, percent), "sets")
     reached = linked_sets(sets, percent)
     rows = blocks.select(F.inline("documents"))
     smallest = rows.where("set is not null").groupBy("set").agg(F.min("id").alias("component_id"))
