@@ -201,11 +201,13 @@ def candidates(one: DataFrame, other: DataFrame, percent: int) -> DataFrame:
     """Pairs of members with a common n-gram that may be similar for all that is known.
 
     Each side has ``gram``, ``set``, ``size``, ``component``, and the most that the set can
-    share with others ``inside`` and ``outside`` the centre of the n-gram's group. Pairs of
-    one component are left out.
+    share with others ``inside`` and ``outside`` the centre of the n-gram's group, and from this
+    n-gram ``onwards``. The last holds at the first n-gram that a pair has in common, so a
+    similar pair is found there at the latest. Pairs of one component are left out.
     """
     x, y = one.alias("x"), other.alias("y")
     most = sum(F.least(F.col(f"x.{c}"), F.col(f"y.{c}")) for c in ("inside", "outside"))
+    most = F.least(most, "x.onwards", "y.onwards")
     met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
                  & alike(most, F.col("x.size"), F.col("y.size"), percent))
     ends = [F.struct(F.col(f"{side}.set").alias("set"), F.col(f"{side}.size").alias("size")) for side in "xy"]
@@ -220,8 +222,8 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     fragments = store.materialize(cut_order(sets), "fragments")
     members = store.materialize(
         sets.select("set", "size", (F.col("size") - F.col("own")).alias("inside"), F.col("size").alias("outside"),
-                    F.explode(F.slice("grams", F.lit(1), F.col("first"))).alias("gram")),
-        "members").withColumn("component", F.col("set"))
+                    F.posexplode(F.slice("grams", F.lit(1), F.col("first"))).alias("place", "gram")),
+        "members").withColumns({"component": F.col("set"), "onwards": F.col("size")})
     centres = members.groupBy("gram").agg(
         F.min(F.struct((F.col("size") - F.col("inside")).alias("own"), *members.drop("gram").columns)).alias("centre"),
         F.count("*").alias("n")).where("n > 1").select("gram", "centre.*")
@@ -234,6 +236,7 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     grouped = (members.drop("component").join(centres.select("gram", F.col("set").alias("centre")), "gram")
                .join(both, ["set", "centre"], "left").join(reached.withColumnRenamed("node", "set"), "set", "left")
                .select("gram", "set", "size", F.coalesce("component", "set").alias("component"),
+                       (F.col("inside") - F.col("place")).alias("onwards"),
                        F.coalesce("shared", "inside").alias("inside"),
                        F.when(F.col("set") == F.col("centre"), 0).when(F.col("shared").isNull(), F.col("inside"))
                        .otherwise(F.col("inside") - F.col("shared")).alias("outside")))
