@@ -18,31 +18,34 @@ from pyspark.sql import functions as F
 
 
 def frequency_domain(df: DataFrame, columns: Sequence[str], minimum: int,
-                     never_accept_empty: Sequence[str] = ()) -> DataFrame:
-    """``(column_name, value, row_count, accepted)`` for every non-null upper-cased value."""
-    pairs = df.select(F.explode(F.array(*[
+                     never_accept_empty: Sequence[str] = (), apart: Sequence[str] = ()) -> DataFrame:
+    """``(column_name, value, row_count, accepted)`` for every non-null upper-cased value.
+
+    Values are counted for each combination of the columns ``apart``, which come first.
+    """
+    pairs = df.select(*apart, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.upper(F.col(c)).alias("value"))
         for c in columns
-    ])).alias("p")).select("p.column_name", "p.value").where(F.col("value").isNotNull())
-    counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
+    ])).alias("p")).select(*apart, "p.column_name", "p.value").where(F.col("value").isNotNull())
+    counts = pairs.groupBy(*apart, "column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
     reject_empty = F.col("column_name").isin(*never_accept_empty) & (F.col("value") == "") \
         if never_accept_empty else F.lit(False)
     return counts.withColumn("accepted", (F.col("row_count") >= minimum) & ~reject_empty)
 
 
 def with_acceptance(df: DataFrame, domain: DataFrame, columns: Sequence[str],
-                    flag_prefix: str = "_ok_") -> DataFrame:
+                    flag_prefix: str = "_ok_", apart: Sequence[str] = ()) -> DataFrame:
     """Append one boolean per column: is the row's upper-cased value accepted.
 
     Every column joins the same accepted-value table on one composite key
     (column name and value), so the joins share one reused exchange of it.
     """
     accepted = domain.where("accepted").select(
-        F.concat_ws("\u0001", "column_name", "value").alias("_key"))
+        F.concat_ws("\u0001", *apart, "column_name", "value").alias("_key"))
     out = df
     for c in columns:
         side = accepted.select(F.col("_key").alias(f"_k_{c}"), F.lit(True).alias(flag_prefix + c))
-        probe = F.concat_ws("\u0001", F.lit(c), F.upper(out[c]))
+        probe = F.concat_ws("\u0001", *[out[a] for a in apart], F.lit(c), F.upper(out[c]))
         out = out.join(side, probe == side[f"_k_{c}"], "left").drop(f"_k_{c}")
     return out
 

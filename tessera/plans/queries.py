@@ -21,6 +21,7 @@ from tessera.operators import profile as P
 from tessera.plans import price_context as C
 from tessera.plans import reports as Q
 from tessera.plans import run_comparison as X
+from tessera.plans.landed import run_landed_inputs
 from tessera.plans.resale import CATEGORY_COLUMNS, SHARED_STAGES, ResaleRun
 from tessera.plans import job as J
 from tessera.settings import RunSettings, all_settings, settings_from_table
@@ -28,6 +29,7 @@ from tessera.sources import staging as S
 from tessera.store import TableStore
 from tessera.sources.tables import (
     DELIVERIES,
+    INPUT_OBJECTS,
     RECORDS,
     RUN_SETTINGS,
     SOURCE_FILES,
@@ -431,3 +433,10 @@ def settings_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = "config_id string, selected_files bigint, " + ", ".join(
         f"{z} bigint" for z in BACKFILL_ZONES)
     return spark.createDataFrame(rows, schema)
+
+
+def landed_input_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job on every landed folder, archive and single file, each with its own result or error."""
+    settings = settings_from_table(read_table(spark, data_dir, RUN_SETTINGS))
+    return run_landed_inputs(spark, read_table(spark, data_dir, INPUT_OBJECTS), settings,
+                             J.output_root(spark, "landed-inputs"))

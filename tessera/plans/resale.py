@@ -106,23 +106,30 @@ SHARED_STAGES = frozenset({"selection", "standardized", "tagged", "deduplicated"
 
 
 class ResaleRun:
-    """All stages of one run over a record table and a file listing."""
+    """All stages of one run over a record table and a file listing.
+
+    ``apart`` names columns of the staging rows that keep independent inputs
+    apart: every stage treats rows that differ in them as if each input were
+    run alone, and keeps the columns.
+    """
 
     def __init__(self, records: DataFrame, source_files: DataFrame,
                  settings: RunSettings | None = None, store: TableStore | None = None,
-                 shared: frozenset[str] = SHARED_STAGES) -> None:
+                 shared: frozenset[str] = SHARED_STAGES, apart: tuple[str, ...] = ()) -> None:
         self.records = records
         self.source_files = source_files
         self.settings = settings or RunSettings()
         self.store = store
         self.shared = shared
+        self.apart = apart
 
     @classmethod
     def from_staging(cls, staged: DataFrame, settings: RunSettings | None = None,
-                     store: TableStore | None = None) -> ResaleRun:
+                     store: TableStore | None = None, apart: tuple[str, ...] = ()) -> ResaleRun:
         """A run whose staging rows are given (for stages used on their own)."""
         run = cls(staged.sparkSession.createDataFrame([], "file_path string"),
-                  staged.sparkSession.createDataFrame([], "file_path string"), settings, store)
+                  staged.sparkSession.createDataFrame([], "file_path string"), settings, store,
+                  apart=apart)
         run.__dict__["staging"] = staged
         return run
 
@@ -167,13 +174,14 @@ class ResaleRun:
     def category_domain(self) -> DataFrame:
         return frequency_domain(self.standardized, CATEGORY_COLUMNS,
                                 self.settings.minimum_category_frequency,
-                                never_accept_empty=("town",))
+                                never_accept_empty=("town",), apart=self.apart)
 
     @cached_property
     def tagged(self) -> DataFrame:
-        flagged = with_acceptance(self.standardized, self.category_domain, CATEGORY_COLUMNS)
+        flagged = with_acceptance(self.standardized, self.category_domain, CATEGORY_COLUMNS,
+                                  apart=self.apart)
         tagged = R.tag_failures(flagged, resale_rules(self.settings))
-        return self._hub(tagged.select(*STANDARDIZED_COLUMNS, "failure_reason"), "tagged")
+        return self._hub(tagged.select(*self.apart, *STANDARDIZED_COLUMNS, "failure_reason"), "tagged")
 
     @cached_property
     def validation_failures(self) -> DataFrame:
@@ -184,12 +192,12 @@ class ResaleRun:
         valid = R.split_valid(self.tagged)[0]
         lease = remaining_lease_columns("lease_commence_date", self.settings.lease_years,
                                         self.settings.as_of_date)
-        return valid.select(*STANDARDIZED_COLUMNS, *[v.alias(k) for k, v in lease.items()])
+        return valid.select(*self.apart, *STANDARDIZED_COLUMNS, *[v.alias(k) for k, v in lease.items()])
 
     # ---- deduplicate ------------------------------------------------------
     @cached_property
     def _dedup(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        return keep_first(self.valid_with_lease, DUPLICATE_KEY, dedup_rank(), ROW_ID)
+        return keep_first(self.valid_with_lease, self.apart + DUPLICATE_KEY, dedup_rank(), ROW_ID)
 
     @cached_property
     def deduplicated(self) -> DataFrame:
@@ -214,14 +222,14 @@ class ResaleRun:
 
     @cached_property
     def peer_quartiles(self) -> DataFrame:
-        return peer_fences(self.priced, PEER_GROUP, "price_per_sqm",
+        return peer_fences(self.priced, self.apart + PEER_GROUP, "price_per_sqm",
                            self.settings.anomaly_iqr_multiplier)
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        flagged = flag_outside(self.priced, self.peer_quartiles, PEER_GROUP, "price_per_sqm",
+        flagged = flag_outside(self.priced, self.peer_quartiles, self.apart + PEER_GROUP, "price_per_sqm",
                                "is_anomalous_price", "anomaly_reason", ANOMALY_CODE)
-        return self._hub(flagged.select(*CLEANED_COLUMNS), "cleaned")
+        return self._hub(flagged.select(*self.apart, *CLEANED_COLUMNS), "cleaned")
 
     @cached_property
     def anomaly_review(self) -> DataFrame:
@@ -230,37 +238,37 @@ class ResaleRun:
     # ---- identifiers ------------------------------------------------------
     @cached_property
     def group_means(self) -> DataFrame:
-        return self.cleaned.groupBy(*MEAN_GROUP).agg(
+        return self.cleaned.groupBy(*self.apart, *MEAN_GROUP).agg(
             F.count(F.lit(1)).alias("row_count"),
             F.avg("resale_price").alias("mean_price"),
         ).withColumn("rounded_mean", half_even_round(F.col("mean_price")))
 
     @cached_property
     def transformed(self) -> DataFrame:
-        means = self.group_means.select(*[F.col(c).alias(f"_m_{c}") for c in MEAN_GROUP],
+        means = self.group_means.select(*[F.col(c).alias(f"_m_{c}") for c in self.apart + MEAN_GROUP],
                                         "rounded_mean")
         cond = None
-        for c in MEAN_GROUP:
+        for c in self.apart + MEAN_GROUP:
             term = self.cleaned[c].eqNullSafe(means[f"_m_{c}"])
             cond = term if cond is None else cond & term
         joined = self.cleaned.join(means, cond, "left")
         ident = resale_identifier(F.col("block"), F.col("rounded_mean"), F.col("month_date"),
                                   F.col("town"))
-        return self._hub(joined.select(*CLEANED_COLUMNS, ident.alias("resale_identifier")),
+        return self._hub(joined.select(*self.apart, *CLEANED_COLUMNS, ident.alias("resale_identifier")),
                          "transformed")
 
     @cached_property
     def hashed(self) -> DataFrame:
         return self.transformed.select(
-            *CLEANED_COLUMNS, sha256_hex(F.col("resale_identifier")).alias("hashed_resale_identifier"))
+            *self.apart, *CLEANED_COLUMNS, sha256_hex(F.col("resale_identifier")).alias("hashed_resale_identifier"))
 
     # ---- failed zone ------------------------------------------------------
     @cached_property
     def failed(self) -> DataFrame:
         rules = self.validation_failures.select(
-            *[F.col(c) if c in self.validation_failures.columns
+            *self.apart, *[F.col(c) if c in self.validation_failures.columns
               else F.lit(None).cast(_LEASE_TYPES[c]).alias(c) for c in FAILED_COLUMNS])
-        dups = self.duplicate_rejects.select(*FAILED_COLUMNS)
+        dups = self.duplicate_rejects.select(*self.apart, *FAILED_COLUMNS)
         return rules.unionByName(dups)
 
 

@@ -9,6 +9,7 @@ SOURCE_FILES = "source_files"
 DELIVERIES = "file_deliveries"
 STAGING_LEDGER = "ingestion_ledger"
 RUN_SETTINGS = "run_settings"
+INPUT_OBJECTS = "input_objects"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
