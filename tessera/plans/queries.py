@@ -21,6 +21,7 @@ from tessera.operators import profile as P
 from tessera.plans import price_context as C
 from tessera.plans import reports as Q
 from tessera.plans import run_comparison as X
+from tessera.plans import stewardship as W
 from tessera.plans.landed import run_landed_inputs
 from tessera.plans.resale import CATEGORY_COLUMNS, SHARED_STAGES, ResaleRun
 from tessera.plans import job as J
@@ -440,3 +441,21 @@ def landed_input_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = settings_from_table(read_table(spark, data_dir, RUN_SETTINGS))
     return run_landed_inputs(spark, read_table(spark, data_dir, INPUT_OBJECTS), settings,
                              J.output_root(spark, "landed-inputs"))
+
+
+# ---- for data stewards -------------------------------------------------------
+
+def source_record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every source record: left out, failed and why, a duplicate of which, or cleaned."""
+    return W.record_outcomes(load_run(spark, data_dir))
+
+
+def category_correction_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted spelling that each rejected town, flat type or flat model resembles most."""
+    return W.category_corrections(load_run(spark, data_dir).category_domain)
+
+
+def hash_reversal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed identifiers recovered from their hashes, with the sales and buildings behind each."""
+    run = load_run(spark, data_dir)
+    return W.reversed_hashes(run.hashed, run.category_domain, TableStore.for_session(spark))
