@@ -7,7 +7,8 @@ stage's result under the shared work folder and reads it again for the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe_codec import encode_documents
@@ -50,11 +51,28 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed_documents(docs, WEIGHTS)
 
 
+def place_in_files(docs: DataFrame) -> list[Column]:
+    """A row's place in the sorted files it is read from: ``part``, then ``place``.
+
+    Both are null when the documents do not come straight from Parquet files.
+    """
+    places = [F.col("_metadata.file_name").alias("part"), F.col("_metadata.row_index").alias("place")]
+    try:
+        docs.select(*places)
+        return places
+    except AnalysisException:
+        return [F.lit(None).cast("string").alias("part"), F.lit(None).cast("bigint").alias("place")]
+
+
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with hashes of the ids and of the decoded text."""
-    tokens = encode_documents(docs, vocabulary("word_bpe_49k.json"), with_text=True).drop("decoded")
-    return tokens.withColumn("ids", F.when(F.col("n_tokens") > 0, F.split("ids", " ").cast("array<int>"))
-                             .otherwise(F.array().cast("array<int>")))
+    """Token ids of every document, with hashes of the ids and of the decoded text.
+
+    Sorting the result by ``part`` and ``place`` gives the training order.
+    """
+    placed = docs.select(F.struct("doc_id", *place_in_files(docs)).alias("row"), "text")
+    tokens = encode_documents(placed, vocabulary("word_bpe_49k.json"), id_column="row", with_text=True)
+    ids = F.when(F.col("n_tokens") > 0, F.split("ids", " ")).otherwise(F.array()).cast("array<int>")
+    return tokens.select("row.*", *tokens.drop("row", "decoded").columns).withColumn("ids", ids)
 
 
 STAGES = [
