@@ -27,7 +27,7 @@ from tessera.store import TableStore
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 FOLD = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 #: Text of a shard and documents of a compressed block.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
 BLOCK = 128
 #: Documents scored at a time; better ones found earlier spare work in the next.
 STRETCH = 2048
@@ -63,10 +63,10 @@ def index_shard(texts: list[bytes], documents: int, terms: int) -> tuple[np.ndar
     for text in texts:
         words = text.translate(FOLD).split()
         lengths.append(len(words))
-        found += [numbers.setdefault(w, len(numbers)) for w in words]
+        found.append(np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64))
     filled = sum(n > 0 for n in lengths)
     norms = np.array([10 + 90 * n * documents // max(terms, 1) for n in lengths], np.int64)
-    keys = np.array(found, np.int64) << 32 | np.repeat(np.arange(len(texts)), lengths)
+    keys = np.concatenate(found or [np.zeros(0, np.int64)]) << 32 | np.repeat(np.arange(len(texts)), lengths)
     keys, times = np.unique(keys, return_counts=True)
     term, place = keys >> 32, keys & 0xFFFFFFFF
     if not len(keys):
