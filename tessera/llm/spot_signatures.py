@@ -1,16 +1,15 @@
 """Document fingerprints from spot signatures, in SQL functions only.
 
-Common words are anchors. The content words that follow an anchor form a chain,
-and the set of all chains describes a text: navigation bars and lists, which
-have few common words, hardly count, running prose does. Two texts are compared
-by the Jaccard coefficient of their sets. Sets whose lengths lie too far apart
-cannot be alike, so they are told apart by length before any chain is compared.
+Common words are anchors, and so is the start of a text, line or sentence. The
+content words that follow an anchor form a chain, and the set of all chains
+describes a text: navigation bars and lists, which have few anchors, hardly
+count, running prose does. Two texts are compared by the Jaccard coefficient of
+their sets. Sets whose lengths lie too far apart for a wanted likeness are told
+apart by length before any chain is compared.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +21,9 @@ COMMON_WORDS = (
     "con del el los las no para por se su y"
 ).split()
 
-WORD = r"[\p{L}\p{N}]+"
-GAP = r"[^\p{L}\p{N}]+"
+WORD = r"[\p{L}\p{N}]++"
+GAP = r"[^\p{L}\p{N}.]++"                # a full stop stands for the start of a sentence
+STARTS = ".!?;:\n"
 
 
 def alternatives(words: list[str]) -> str:
@@ -37,38 +37,36 @@ def alternatives(words: list[str]) -> str:
 def chain_pattern(length: int) -> str:
     """Matches up to the next anchor and captures it and the content words after it.
 
-    At most eight common words are passed over before a content word.
+    Of several anchors in a row only the last one, next to a content word,
+    counts, so a run of common words is read once however long it is.
     """
-    common = alternatives(COMMON_WORDS)
-    content = f"{GAP}(?:{common}{GAP}){{0,8}}+({WORD})"
-    return rf"(?s).*?(?<![\p{{L}}\p{{N}}])({common})(?={content * length})|.+"
+    anchor = rf"(?:\.|{alternatives(COMMON_WORDS)})"
+    chain = ""
+    for _ in range(length - 1):
+        chain = f"(?:{GAP}(?:{anchor}{GAP})*+({WORD}){chain})?"
+    return (rf"(?s).*?(?<![\p{{L}}\p{{N}}])({anchor}){GAP}"
+            rf"(?:(?!{anchor}{GAP})(?=({WORD}){chain})|\z)|.+")
 
 
-def with_signatures(rows: DataFrame, names: dict[str, str], length: int = 2,
-                    least_chains: int = 8) -> DataFrame:
+def with_signatures(rows: DataFrame, names: dict[str, str], length: int = 2) -> DataFrame:
     """Add the set of chains of whole texts, as sorted 64-bit hashes.
 
-    ``names`` maps each text column to the name of its set. A text with fewer
-    than ``least_chains`` chains, such as a list of names, is also described by
-    its pairs of neighbouring words. A null text counts as empty; a text
-    without a word has an empty set.
+    ``names`` maps each text column to the name of its set. The last chains of a
+    text may be shorter than ``length`` words; an anchor that ends a text is a
+    chain of its own. A null text counts as empty; a text without a word has an
+    empty set.
     """
-    def listed(text: str, pattern: str, groups: int) -> Column:
-        lower = F.lower(F.coalesce(text, F.lit("")))
-        marked = F.regexp_replace(lower, pattern, ":".join(f"${i + 1}" for i in range(groups)) + ";")
-        return F.array_distinct(F.split(marked, ";"))
+    nothing = F.array(F.lit(""), F.lit(":" * length), F.lit("." + ":" * length))
+
+    def chains(text: str) -> Column:
+        words = F.rtrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(STARTS + " "))
+        marked = F.concat(F.lit(" . "), F.regexp_replace(words, f"[{STARTS}]+", " . "), F.lit(" "))
+        listed = F.regexp_replace(marked, chain_pattern(length),
+                                  ":".join(f"${i + 1}" for i in range(length + 1)) + ";")
+        return F.array_except(F.split(listed, ";"), nothing)
 
-    # The chains get a column of their own, as they are costly and used twice.
-    rows = rows.withColumns({new: listed(text, chain_pattern(length), length + 1)
+    return rows.withColumns({new: F.array_sort(F.transform(chains(text), lambda c: F.xxhash64(c)))
                              for text, new in names.items()})
-    pairs = rf"(?s).*?({WORD})(?:(?={GAP}({WORD})))?|.+"
-    rows = rows.withColumns({
-        new: F.when(F.size(new) >= least_chains, F.col(new))
-        .otherwise(F.array_union(new, listed(text, pairs, 2))) for text, new in names.items()})
-    # What is left of a text after its last chain is marked by colons alone.
-    return rows.withColumns({new: F.array_sort(F.transform(
-        F.array_except(new, F.array(*[F.lit(":" * i) for i in range(length + 1)])),
-        lambda c: F.xxhash64(c))) for new in names.values()})
 
 
 def fingerprint(signatures: Column) -> Column:
@@ -76,19 +74,13 @@ def fingerprint(signatures: Column) -> Column:
     return F.array_join(F.transform(signatures, lambda s: F.hex(s)), "-")
 
 
-def length_class(signatures: Column, threshold: float) -> Column:
-    """Sets that reach the threshold are in the same class of lengths or in neighbouring ones."""
-    return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1)).cast("double"))
-                   / F.lit(-math.log(threshold)))
-
-
-def likeness(one: Column, other: Column, threshold: float = 0.01) -> Column:
-    """Jaccard coefficient of two sets of signatures; 0 where it must be below the threshold.
+def likeness(one: Column, other: Column, least: float = 0.0) -> Column:
+    """Jaccard coefficient of two sets of signatures; two empty sets are alike.
 
-    Two empty sets are alike.
+    Where only a likeness of ``least`` or more matters, sets whose lengths rule
+    it out get 0 without being compared.
     """
-    apart = F.abs(length_class(one, threshold) - length_class(other, threshold)) > 1
     short, long = F.least(F.size(one), F.size(other)), F.greatest(F.size(one), F.size(other))
     shared = F.size(F.array_intersect(one, other))
-    return (F.when(long == 0, 1.0).when(apart | (short < long * threshold), 0.0)
+    return (F.when(long == 0, 1.0).when(short < long * least, 0.0)
             .otherwise(shared / (short + long - shared)))

@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -20,7 +21,7 @@ from tessera.llm.language_model import score_documents
 from tessera.llm.mixing import Weight, mixed_documents, plan_mix, target_sizes, word_count
 from tessera.llm.repetition import repetition_rules
 from tessera.llm.simhash_dedup import near_duplicates
-from tessera.llm.spot_signatures import fingerprint, likeness, with_signatures
+from tessera.llm.spot_signatures import COMMON_WORDS, fingerprint, likeness, with_signatures
 from tessera.llm.substring_dedup import remove_repeats
 from tessera.llm.token_counts import count_tokens
 from tessera.llm.toxicity import score_toxicity, train_toxicity
@@ -213,6 +214,39 @@ def test_signatures_tell_edits_from_other_texts(spark, docs, empty):
     assert with_signatures(empty, {"text": "spots"}).count() == 0
 
 
+def spot_chains(text: str | None) -> set[tuple[str, str, str]]:
+    """Chains of two content words, found word by word."""
+    text = (text or "").lower().rstrip(" .!?;:\n")
+    chains, anchor, open_chains = set(), ".", []
+    for token in regex.findall(r"[\p{L}\p{N}]+|[.!?;:\n]", text):
+        if token in COMMON_WORDS or token in ".!?;:\n":
+            anchor = token if token in COMMON_WORDS else "."
+            continue
+        chains |= {(*chain, token) for chain in open_chains}
+        open_chains = [(anchor, token)] if anchor else []
+        anchor = None
+    chains |= {(*chain, "") for chain in open_chains}
+    return chains | ({(anchor, "", "")} if anchor and anchor != "." else set())
+
+
+def test_signatures_and_likeness_equal_brute_force(spark, docs):
+    prose = "the cat sat on a very old mat. It saw (the) dog;\nthen "
+    texts = [None, "", "#$ %", "the", "The of.", "word", "of word", "one two three four five six seven",
+             "one, two, three of four. five", "the of and to be in it is on at by for as from word and end",
+             "the " * 70_000 + "end", "x" * 200_000, ". \n" * 50_000 + "last", prose, prose * 2, prose + "more of it all",
+             " ".join(f"of w{i} v{i}" for i in range(400)), " ".join(f"of w{i} v{i}" for i in range(3))]
+    texts += [r.text for r in docs.select("text").collect()]
+    rows = [(i, a, b) for i, (a, b) in enumerate(zip(texts, texts[1:] + texts[:1]))]
+    rows.append((len(rows), texts[16], texts[17]))
+    marked = with_signatures(spark.createDataFrame(rows, "n int, a string, b string"), {"a": "p", "b": "q"})
+    got = marked.select("n", F.size("p").alias("size"), likeness(F.col("p"), F.col("q")).alias("near")).collect()
+    for n, size, near in got:
+        one, other = spot_chains(rows[n][1]), spot_chains(rows[n][2])
+        assert size == len(one), rows[n][1][:80]
+        assert near == pytest.approx(len(one & other) / len(one | other) if one | other else 1)
+    assert 0 < next(r.near for r in got if r.n == len(rows) - 1) < 0.01
+
+
 def test_toxic_texts_are_found_in_unseen_documents(spark, docs, empty):
     rnd = random.Random(7)
     plain = [f"{a}{b}{c}" for a in "bdklm" for b in "aeiou" for c in ("ner", "tal", "rim")]
