@@ -23,6 +23,7 @@ from tessera.plans import reports as Q
 from tessera.plans import run_comparison as X
 from tessera.plans import stewardship as W
 from tessera.plans.landed import run_landed_inputs
+from tessera.plans.refresh import refresh_by_arrival
 from tessera.plans.resale import CATEGORY_COLUMNS, SHARED_STAGES, ResaleRun
 from tessera.plans import job as J
 from tessera.settings import RunSettings, all_settings, settings_from_table
@@ -397,6 +398,13 @@ def processed_zone_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.publish_processed_zones(spark, run, J.output_root(spark, "processed"))
 
 
+def incremental_zone_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's deliveries altered in the four published datasets, partition by partition."""
+    records, files, log = (read_table(spark, data_dir, t) for t in (RECORDS, SOURCE_FILES, DELIVERIES))
+    settings = settings_from_table(read_table(spark, data_dir, RUN_SETTINGS))
+    return refresh_by_arrival(spark, records, files, log, settings, J.output_root(spark, "published"))
+
+
 def catalog_partition_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """June 2015 sales per town and flat type, read through the catalogued cleaned set."""
     run = load_run(spark, data_dir)
