@@ -467,3 +467,8 @@ def hash_reversal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed identifiers recovered from their hashes, with the sales and buildings behind each."""
     run = load_run(spark, data_dir)
     return W.reversed_hashes(run.hashed, run.category_domain, TableStore.for_session(spark))
+
+
+def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales that differ in one field at most, directly or through others."""
+    return W.near_duplicate_clusters(load_run(spark, data_dir).cleaned, TableStore.for_session(spark))
