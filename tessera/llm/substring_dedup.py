@@ -174,9 +174,14 @@ def block_texts(sizes: list[int], packed: bytes) -> list[bytes]:
     return [whole[end - size:end] for size, end in zip(sizes, ends)]
 
 
-def open_windows(turns: bytes, picked: bytes, found: list[dict], n_words: int) -> np.ndarray:
+def answers(found: list[dict] | None) -> np.ndarray:
+    """Which marks of a block repeat, in their order; a block without marks got no answer."""
+    return np.frombuffer(b"".join(p["repeated"] for p in found or []), bool)
+
+
+def open_windows(turns: bytes, picked: bytes, found: list[dict] | None, n_words: int) -> np.ndarray:
     """Starts of the windows that may repeat: their symbol does, or they have none."""
-    repeated = np.frombuffer(b"".join(p["repeated"] for p in found), bool)
+    repeated = answers(found)
     turns, picked = np.frombuffer(turns, np.int32), np.frombuffer(picked, np.int32)
     undecided = picked == -1
     undecided[picked >= 0] = repeated[picked[picked >= 0]]
@@ -195,20 +200,24 @@ def repeated_marks(marks: DataFrame, parts: int) -> DataFrame:
         distinct, place, times = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
         repeated = times > 1
         repeated[place[twice]] = True
-        answers = np.split(repeated[place], np.cumsum([len(o) for o in own])[:-1])
+        split = np.split(repeated[place], np.cumsum([len(o) for o in own])[:-1])
         return pa.table({"block": group["block"], "part": group["part"],
-                         "repeated": pa.array([a.tobytes() for a in answers], pa.binary())})
+                         "repeated": pa.array([a.tobytes() for a in split], pa.binary())})
 
     return marks.groupBy("part").applyInArrow(compare, "block bigint, part int, repeated binary")
 
 
 def deal(block: int, marks: np.ndarray, twice: np.ndarray, parts: int) -> pa.RecordBatch:
-    """The marks of a block cut into ranges of equal width."""
+    """The marks of a block cut into ranges of equal width, without the ranges that get none.
+
+    A block so never sends more rows than it has marks, however many ranges there are.
+    """
     bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
-    cuts = [0, *np.searchsorted(marks, bounds).tolist(), len(marks)]
-    ranges = list(zip(cuts, cuts[1:]))
+    part = np.searchsorted(bounds, marks, side="right")
+    cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
+    ranges = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(marks)]))
     return pa.RecordBatch.from_arrays(
-        [pa.array([block] * parts), pa.array(range(parts), pa.int32()),
+        [pa.array([block] * len(ranges), pa.int64()), pa.array(part[cuts], pa.int32()),
          pa.array([marks[a:b].tobytes() for a, b in ranges], pa.binary()),
          pa.array([twice[a:b].tobytes() for a, b in ranges], pa.binary())],
         names=["block", "part", "marks", "twice"])
@@ -229,7 +238,7 @@ def remove_repeats(documents: DataFrame, window: int = 35, text_column: str = "t
     blocks = store.materialize(build_blocks(documents, text_column, window), "blocks")
     parts = int((blocks.agg(F.sum("words")).first()[0] or 0) // WORDS_PER_RANGE) + 1
     dealt = "block bigint, part int, marks binary, twice binary"
-    collected = lambda answers, name: answers.groupBy("block").agg(
+    collected = lambda found, name: found.groupBy("block").agg(
         F.array_sort(F.collect_list(F.struct("part", "repeated"))).alias(name))
 
     @tidy
@@ -240,7 +249,7 @@ def remove_repeats(documents: DataFrame, window: int = 35, text_column: str = "t
 
     symbols = blocks.select("block", "marks", "twice").mapInArrow(deal_symbols, dealt)
     shared = collected(store.materialize(repeated_marks(symbols, parts), "symbols"), "symbols")
-    left = blocks.drop("marks", "twice").join(shared, "block")
+    left = blocks.drop("marks", "twice").join(shared, "block", "left")
 
     @tidy
     def deal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,8 +275,7 @@ def remove_repeats(documents: DataFrame, window: int = 35, text_column: str = "t
                 covered = np.zeros(row["words"] + 1, np.int64)
                 if len(starts):
                     place = distinct_marks(window_hashes(word_hashes(texts)[0], starts, window))[1]
-                    repeated = np.frombuffer(b"".join(p["repeated"] for p in row["windows"]), bool)
-                    starts = starts[repeated[place]]
+                    starts = starts[answers(row["windows"])[place]]
                     covered[starts] += 1
                     covered[starts + window] -= 1
                 kept = np.cumsum(covered[:-1]) == 0
@@ -289,5 +297,5 @@ def remove_repeats(documents: DataFrame, window: int = 35, text_column: str = "t
                     names=["row", "n_words", "n_removed", "text", "kept_sha256"])
 
     kind = blocks.schema["rows"].dataType.elementType.simpleString()
-    return left.join(verified, "block").mapInArrow(
+    return left.join(verified, "block", "left").mapInArrow(
         remove, f"row {kind}, n_words bigint, n_removed bigint, text string, kept_sha256 string")

@@ -6,8 +6,10 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -16,13 +18,14 @@ import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tessera.llm import language_model, substring_dedup
 from tessera.llm.bpe_codec import encode_documents
 from tessera.llm.language_model import score_documents
 from tessera.llm.mixing import Weight, mixed_documents, plan_mix, target_sizes, word_count
 from tessera.llm.repetition import repetition_rules
 from tessera.llm.simhash_dedup import near_duplicates
 from tessera.llm.spot_signatures import COMMON_WORDS, fingerprint, likeness, with_signatures
-from tessera.llm.substring_dedup import remove_repeats
+from tessera.llm.substring_dedup import deal, remove_repeats
 from tessera.llm.token_counts import count_tokens
 from tessera.llm.toxicity import score_toxicity, train_toxicity
 from tessera.llm.warc_archive import read_archives, write_archives
@@ -119,7 +122,18 @@ def test_long_repeat_fails_a_document(spark):
     assert got == {1: (False, True), 2: (False, False)}
 
 
-def test_removed_passages_equal_brute_force(spark, empty):
+def test_blocks_send_marks_only_where_they_have_some():
+    marks = np.sort(np.random.default_rng(1).integers(0, 1 << 64, 40, np.uint64, endpoint=False))
+    few, many = (deal(7, marks, marks % 2 == 0, parts).to_pydict() for parts in (1, 100_000))
+    assert len(few["part"]) == 1 and len(many["part"]) <= len(marks) and many["part"] == sorted(many["part"])
+    assert b"".join(many["marks"]) == marks.tobytes() == few["marks"][0]
+    assert all(int(np.frombuffer(m, np.uint64)[0]) * 100_000 >> 64 == p for m, p in zip(many["marks"], many["part"]))
+    assert deal(7, marks[:0], marks[:0] == 0, 9).num_rows == 0
+
+
+@pytest.mark.parametrize("words_per_range", [substring_dedup.WORDS_PER_RANGE, 20])
+def test_removed_passages_equal_brute_force(spark, empty, monkeypatch, words_per_range):
+    monkeypatch.setattr(substring_dedup, "WORDS_PER_RANGE", words_per_range)
     rnd = random.Random(4)
     rows = []
     for i in range(150):
@@ -311,3 +325,17 @@ def test_broken_archives_are_refused():
                    pack(b"x" + record)):
         with pytest.raises((ValueError, zstandard.ZstdError)):
             list(read_records(broken))
+
+
+@pytest.mark.parametrize("entries", [language_model.ENTRIES, 10])
+def test_counts_behind_the_model_equal_brute_force(spark, docs, monkeypatch, entries):
+    monkeypatch.setattr(language_model, "ENTRIES", entries)
+    rows = docs.select("doc_id", "text").where("doc_id is not null").dropDuplicates(["doc_id"])
+    tokens = {r.doc_id: [re.sub(b"[A-Z]+", lambda m: m[0].lower(), w) for w in
+                         re.findall(rb"[^\x20\x09-\x0D]+", (r.text or "").encode())] + [None] for r in rows.collect()}
+    counts = Counter(t for i, own in tokens.items() if i % 3 for t in own)
+    total, distinct = sum(counts.values()), len(counts)
+    for r in score_documents(rows, F.col("doc_id") % 3 > 0).collect():
+        own = tokens[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[t] > 0 for t in own), total)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + distinct + 1)) for t in own))
