@@ -25,8 +25,9 @@ TOXIC_FROM = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity limit, learned from the labelled ones."""
     model = train_toxicity(docs, read(spark, sf_dir, "labels"))
-    return (score_toxicity(docs, model, score_column="toxicity_score")
-            .where(F.col("toxicity_score") < TOXIC_FROM).select(*docs.columns))
+    score = "_".join(["toxicity", *docs.columns])         # longer than any column's name, so none of them
+    return (score_toxicity(docs, model, score_column=score)
+            .where(F.col(f"`{score}`") < TOXIC_FROM).select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
