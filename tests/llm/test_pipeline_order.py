@@ -31,3 +31,14 @@ def test_tokens_come_back_in_training_order(spark, tmp_path):
 def test_documents_without_files_have_no_place(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     assert corpus_pipeline.tokenise(spark, docs, "").select("part", "place").first() == (None, None)
+
+
+def test_toxicity_stage_keeps_columns_that_look_like_its_own(spark, tmp_path):
+    # Made up for the test: documents with one word in common are labelled as toxic.
+    rows = [(i, f"plain words {i} " + ("badword " * 5 if i % 4 == 0 else "kind things"), i / 7) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxicity_score double")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id bigint, toxic int") \
+        .write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [r for r in rows if r[0] % 4]
