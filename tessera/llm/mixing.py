@@ -67,8 +67,14 @@ def moment(done: Column, tilt: Column) -> Column:
 
 
 def plan_mix(documents: DataFrame, weights: list[Weight], keep: list[str], size: Column,
-             id_column: str = "doc_id", source_column: str = "source",
-             max_repeat: int = 3) -> DataFrame:
+             **settings) -> DataFrame:
+    """The rows of :func:`place_documents` in training order, documents that are never taken last."""
+    return place_documents(documents, weights, keep, size, **settings).orderBy(F.col("position").asc_nulls_last())
+
+
+def place_documents(documents: DataFrame, weights: list[Weight], keep: list[str], size: Column,
+                    id_column: str = "doc_id", source_column: str = "source",
+                    max_repeat: int = 3) -> DataFrame:
     """How often and when the mix takes each document.
 
     The weights go to the sources in code-point order, null last, and repeat
@@ -121,7 +127,7 @@ def mixed_documents(documents: DataFrame, weights: list[Weight], text_column: st
     pass. Texts without a word take no room and are left out. Columns are those
     of ``documents``.
     """
-    plan = plan_mix(documents, weights, documents.columns, word_count(F.col(text_column)), **settings)
+    plan = place_documents(documents, weights, documents.columns, word_count(F.col(text_column)), **settings)
     copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
     repeated = plan.where(copies > 0).withColumn("pass", F.explode(F.sequence(F.lit(1), copies)))
     reached = F.col("before") + (F.col("pass") - 1) * F.col("source_size")

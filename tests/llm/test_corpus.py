@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm import language_model, substring_dedup
+from tessera.llm import language_model, mixing, substring_dedup
 from tessera.llm.bpe_codec import encode_documents
 from tessera.llm.language_model import score_documents
 from tessera.llm.mixing import Weight, mixed_documents, plan_mix, target_sizes, word_count
@@ -339,3 +339,14 @@ def test_counts_behind_the_model_equal_brute_force(spark, docs, monkeypatch, ent
         own = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[t] > 0 for t in own), total)
         assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + distinct + 1)) for t in own))
+
+
+def test_plan_of_the_mix_is_in_training_order(spark):
+    rows = spark.range(0, 600, 1, 5).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"), F.lit(7).alias("n"))
+    plan = mixing.plan_mix(rows, [mixing.Weight(5, 0.2), mixing.Weight(2), mixing.Weight(1, -0.5)], ["doc_id"],
+                           F.col("n").cast("bigint")).collect()
+    moments = [r.position for r in plan]
+    taken = [m for m in moments if m is not None]
+    assert len(plan) == 600 and taken == sorted(taken)
+    assert moments[:len(taken)] == taken and len(taken) < 600
