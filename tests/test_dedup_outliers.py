@@ -126,3 +126,16 @@ def test_exact_quantiles_of_many_values(spark, reuse):
         assert got[g].row_count == len(own)
         for name, p in probs.items():
             assert got[g][name] == pytest.approx(float(np.quantile(own, p)), rel=1e-12)
+
+
+def test_row_ids_of_written_tables_are_not_broadcast(spark, tmp_path):
+    """Repetitive rows take little room in files, yet their ids must not be gathered in the driver."""
+    spark.range(2000).select(F.lit("landing/sales.csv").alias("source_path"), F.col("id").alias("source_row_number"),
+                             (F.col("id") % 1500).alias("block"), F.lit(1.0).alias("resale_price")) \
+        .write.parquet(str(tmp_path / "rows"))
+    kept, rejected, _ = keep_first(spark.read.parquet(str(tmp_path / "rows")), ["block"], [-F.col("resale_price")],
+                                   ("source_path", "source_row_number"))
+    assert (kept.count(), rejected.count()) == (1500, 500)
+    for rows in (kept, rejected):
+        rows.collect()
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()

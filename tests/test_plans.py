@@ -40,7 +40,7 @@ def test_every_window_has_a_partition_key(spark, small, name):
 
 def test_dedup_uses_an_aggregate_not_a_window(spark, small):
     run = queries.load_run(spark, small)
-    plan = plan_of(run._dedup[0])
+    plan = plan_of(run.deduplicated)
     assert "Window" not in plan
     assert any(a in plan for a in ("HashAggregate", "SortAggregate", "ObjectHashAggregate"))
 
