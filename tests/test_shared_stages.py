@@ -12,6 +12,7 @@ from tessera.operators.quantiles import exact_quantiles
 from tessera.plans import queries
 from tessera.plans.reports import duplicate_group_report
 from tessera.plans.resale import ResaleRun
+from tessera.plans.run_comparison import zone_roundtrip
 from tessera.store import TableStore, write_conf
 
 
@@ -58,3 +59,14 @@ def test_white_space_at_every_place_is_collapsed(spark):
     texts = ["", " ", "a", " a", "a ", "a b", "a  b", "a b ", "a\tb", "a \u3000b", "\u00e9 b"]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(collapse_whitespace("t").alias("t"))
     assert [r.t for r in df.collect()] == [" ".join(t.split()) for t in texts]
+
+
+def test_round_trip_compares_one_zone_at_a_time(spark, tmp_path):
+    run = ResaleRun.from_staging(staged_rows(spark, [{}, {"block": "8"}, {"block": "8"}, {"month": "x"}]),
+                                 store=TableStore.for_session(spark))
+    report = zone_roundtrip(spark, run, str(tmp_path))
+    assert "Join" not in report._jdf.queryExecution().optimizedPlan().toString()
+    rows = report.collect()
+    assert {r.zone: r.row_count for r in rows} == {
+        "staging": 4, "cleaned": 2, "transformed": 2, "failed": 2, "review": 0, "hashed": 2}
+    assert all(r.mismatches == 0 for r in rows)
