@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import rules as R
+from tessera.operators.joins import broadcast_if_small
 from tessera.plans.resale import (
     CATEGORY_COLUMNS,
     VALIDATION_CODES,
@@ -37,6 +38,7 @@ from tessera.plans.resale import (
 )
 from tessera.settings import RunSettings
 from tessera.sources import staging as S
+from tessera.store import TableStore
 
 CATEGORY_CODES = {"town": "INVALID_TOWN", "flat_type": "INVALID_FLAT_TYPE",
                   "flat_model": "INVALID_FLAT_MODEL"}
@@ -57,26 +59,37 @@ def file_objects(source_files: DataFrame) -> DataFrame:
         "file_path", F.coalesce("archive_path", "file_path").alias("object_path"))
 
 
-def staged_by_file(records: DataFrame, source_files: DataFrame, settings: RunSettings) -> DataFrame:
+def listing_size(source_files: DataFrame) -> int:
+    """Memory that the listing takes, which decides whether files travel to the records."""
+    return source_files.agg(F.sum(S.listing_bytes())).first()[0] or 0
+
+
+def staged_by_file(records: DataFrame, source_files: DataFrame, settings: RunSettings,
+                   size: int | None = None) -> DataFrame:
     """Staging rows of every CSV file (selection is decided per file)."""
     selection = S.file_selection(records, source_files, settings)
-    return S.stage_records(records, S.selected_files(selection), settings)
+    return S.stage_records(records, S.selected_files(selection), settings, selected_bytes=size)
 
 
 # ---- staging as files land --------------------------------------------------
 
 def ingest_batch_writer(records: DataFrame, source_files: DataFrame, settings: RunSettings,
                         staging_dir: str, ledger_dir: str) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function of :func:`start_ingest`."""
-    objects = file_objects(source_files)
+    """The ``foreachBatch`` function of :func:`start_ingest`.
+
+    Each batch sends the paths of its files to the records, so records that
+    it doesn't deliver are read, but never moved.
+    """
+    objects, size = file_objects(source_files), listing_size(source_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         landed = batch.where(F.col("status") == "complete").select("object_path").distinct()
         files = objects.join(landed, "object_path", "left_semi").select("file_path")
         if files.limit(1).collect():
+            files = broadcast_if_small(files, size)
             mine = records.join(files, "file_path", "left_semi")
             listing = source_files.join(files, "file_path", "left_semi")
-            staged_by_file(mine, listing, settings).write.mode("overwrite") \
+            staged_by_file(mine, listing, settings, size).write.mode("overwrite") \
                 .parquet(f"{staging_dir}/batch_id={batch_id}")
         batch.dropDuplicates(["delivery_id"]).write.mode("overwrite") \
             .parquet(f"{ledger_dir}/batch_id={batch_id}")
@@ -148,10 +161,15 @@ def arriving_rows(log: DataFrame, records: DataFrame, source_files: DataFrame,
     """Standardised staging rows of each file once its object is first available.
 
     Carries the row-local failure codes and the upper-cased category values.
+    Files are selected once, before the stream starts. Each batch then sends the
+    few files it brings to the records.
     """
-    static = staged_by_file(records, source_files, settings).join(
-        file_objects(source_files).withColumnRenamed("file_path", "source_path"), "source_path")
-    rows = standardize_records(first_deliveries(log).join(static, "object_path"))
+    selected = S.selected_files(S.file_selection(records, source_files, settings)).join(
+        file_objects(source_files), "file_path")
+    selected = TableStore.for_session(records.sparkSession).materialize(selected, "selected-files")
+    size = listing_size(source_files)
+    arriving = first_deliveries(log).join(broadcast_if_small(selected, size), "object_path")
+    rows = standardize_records(S.stage_records(records, arriving, settings, selected_bytes=size))
     local = [(code, p) for code, p in resale_rules(settings) if code not in CATEGORY_CODES.values()]
     rows = rows.withColumn("local_codes", R.failure_reason(local))
     for c in CATEGORY_COLUMNS:
