@@ -9,7 +9,7 @@ from conftest import staged_rows
 
 from tessera.functions.text import collapse_whitespace
 from tessera.operators.quantiles import exact_quantiles
-from tessera.plans import queries
+from tessera.plans import queries, resale
 from tessera.plans.reports import duplicate_group_report
 from tessera.plans.resale import ResaleRun
 from tessera.plans.run_comparison import zone_roundtrip
@@ -70,3 +70,15 @@ def test_round_trip_compares_one_zone_at_a_time(spark, tmp_path):
     assert {r.zone: r.row_count for r in rows} == {
         "staging": 4, "cleaned": 2, "transformed": 2, "failed": 2, "review": 0, "hashed": 2}
     assert all(r.mismatches == 0 for r in rows)
+
+
+def test_many_repeated_keys_move_few_rows(spark, monkeypatch):
+    rows = [{"block": str(i)} for i in range(40)] + [{"block": str(i)} for i in range(5)]
+    # as if five keys were too many to send around as whole numbers, but not as short ones
+    monkeypatch.setattr(resale, "BROADCAST_LIMIT_BYTES", 5 * resale.SHORT_HASH_BYTES)
+    run = ResaleRun.from_staging(staged_rows(spark, rows), store=TableStore.for_session(spark))
+    run.shared = resale.SHARED_STAGES - {"repeated"}
+    plan = run.repeated._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.index("array_contains")       # rows are left out before they move
+    assert run.repeated.count() == 10
+    assert run.duplicate_rejects.count() == 5
