@@ -20,7 +20,7 @@ def test_reports_on_the_cleaned_set_write_the_rows_once(spark, data_root):
     run = queries.load_cleaned(spark, str(data_root / "sf0.001"))
     assert run.cleaned.count() > 0
     written = {path.rsplit("/", 1)[1] for path in run.store.written}
-    assert written == {"selection", "categories", "deduplicated", "fences"}
+    assert written == {"selection", "categories", "valid", "repeated-keys", "deduplicated", "fences"}
 
 
 def test_duplicate_groups_read_repeated_rows_only(spark):
@@ -82,3 +82,14 @@ def test_many_repeated_keys_move_few_rows(spark, monkeypatch):
     assert plan.index("SortMergeJoin") < plan.index("array_contains")       # rows are left out before they move
     assert run.repeated.count() == 10
     assert run.duplicate_rejects.count() == 5
+
+
+def test_rows_alone_with_their_key_stay_in_place(spark):
+    rows = [{"block": str(i)} for i in range(40)] + [{"block": str(i), "resale_price": "600000"} for i in range(5)]
+    run = ResaleRun.from_staging(staged_rows(spark, rows), store=TableStore.for_session(spark))
+    plan = run.deduplicated._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union"
+    alone = plan.children().head().toString()
+    assert "Aggregate" not in alone.split("Join", 1)[0] and "Join LeftOuter" in alone
+    kept = [r.source_row_number for r in run.deduplicated.collect()]
+    assert sorted(kept) == list(range(7, 47))                               # the dearer row of each pair
