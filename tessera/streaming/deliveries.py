@@ -17,7 +17,8 @@ Two designs, both restartable from their checkpoint folder:
   store. A row's rule outcome depends on category frequencies over every
   available file, so the state is keyed by the row-local outcome *and* the
   category values; the frequency rule is resolved when the result is read, and
-  the final state equals the batch computation.
+  the final state equals the batch computation. Counts of single codes keep
+  outcomes and values apart (:func:`failure_parts`), not their combinations.
 """
 
 from __future__ import annotations
@@ -189,10 +190,23 @@ def start_running_counts(rows: DataFrame, keys: list[str], aggs: list, result_di
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
-VALIDATION_KEYS = ["source_path", "local_codes", "town_key", "flat_type_key", "flat_model_key"]
+VALIDATION_KEYS = ["source_path", "part", "value"]
 VOLUME_KEYS = ["month_date", "town", "local_codes", "town_key", "flat_type_key", "flat_model_key"]
 
 
+def failure_parts(rows: DataFrame) -> DataFrame:
+    """What decides a row's codes, one part at a time: its local codes and its category values.
+
+    A file has far fewer of these than combinations of them, and each code is
+    counted on its own, so the state stays small.
+    """
+    codes = F.filter(F.split("local_codes", r"\|"), lambda code: code != "")
+    return rows.select("source_path", F.explode(F.concat(
+        F.transform(codes, lambda code: F.struct(F.lit("code").alias("part"), code.alias("value"))),
+        F.array(*[F.struct(F.lit(c).alias("part"), F.col(f"{c}_key").alias("value")) for c in CATEGORY_COLUMNS]),
+    )).alias("p")).select("source_path", "p.part", "p.value")
+
+
 def accepted_categories(state: DataFrame, minimum: int) -> DataFrame:
     """Accepted category values from counts kept in the state (all rows, any outcome)."""
     parts = None
@@ -200,8 +214,13 @@ def accepted_categories(state: DataFrame, minimum: int) -> DataFrame:
         one = state.where(F.col(f"{c}_key").isNotNull()).groupBy(F.col(f"{c}_key").alias("value")) \
             .agg(F.sum("rows").alias("n")).select(F.lit(c).alias("column_name"), "value", "n")
         parts = one if parts is None else parts.unionByName(one)
+    return frequent_values(parts, minimum)
+
+
+def frequent_values(counts: DataFrame, minimum: int) -> DataFrame:
+    """The accepted among counted values (``column_name``, ``value``, ``n``)."""
     ok = (F.col("n") >= minimum) & ~((F.col("column_name") == "town") & (F.col("value") == ""))
-    return parts.where(ok).select("column_name", "value")
+    return counts.where(ok).select("column_name", "value")
 
 
 def resolve_codes(state: DataFrame, minimum: int) -> DataFrame:
@@ -224,10 +243,16 @@ def resolve_codes(state: DataFrame, minimum: int) -> DataFrame:
 
 
 def validation_counts_from_state(state: DataFrame, minimum: int) -> DataFrame:
-    """Rule failures per file and single code."""
-    resolved = resolve_codes(state, minimum)
-    return resolved.select("source_path", F.explode("codes").alias("code"), "rows") \
-        .groupBy("source_path", "code").agg(F.sum("rows").cast("bigint").alias("row_count"))
+    """Rule failures per file and single code, from counts of :func:`failure_parts`."""
+    local = state.where(F.col("part") == "code").select("source_path", F.col("value").alias("code"), "rows")
+    values = state.where(F.col("part") != "code").withColumnRenamed("part", "column_name")
+    accepted = frequent_values(values.where(F.col("value").isNotNull()).groupBy("column_name", "value")
+                               .agg(F.sum("rows").alias("n")), minimum)
+    code = F.create_map(*[F.lit(x) for pair in CATEGORY_CODES.items() for x in pair])[F.col("column_name")]
+    rejected = values.join(accepted, ["column_name", "value"], "left_anti").select(
+        "source_path", code.alias("code"), "rows")
+    return local.unionByName(rejected).groupBy("source_path", "code").agg(
+        F.sum("rows").cast("bigint").alias("row_count"))
 
 
 def monthly_volume_from_state(state: DataFrame, minimum: int) -> DataFrame:
