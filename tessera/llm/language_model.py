@@ -172,8 +172,8 @@ def follow_gradient(weights: np.ndarray, codes: np.ndarray, starts: np.ndarray,
 def train(blocks: DataFrame, in_class: np.ndarray, rounds: int, rate: float) -> np.ndarray:
     """Start from the classes' shares and average, over all tasks, the weights after each task's pass over its blocks.
 
-    Each round takes another share of the blocks, so every training text is
-    used once. Only sums of the size of the table reach the driver.
+    Every round goes through all training texts. Only sums of the size of the
+    table reach the driver.
     """
     context = blocks.sparkSession.sparkContext
     share = np.log((in_class + 1) / (in_class.sum() + CLASSES))
@@ -199,9 +199,8 @@ def train(blocks: DataFrame, in_class: np.ndarray, rounds: int, rate: float) ->
                      pa.array(moved.astype(np.float32).tolist(), pa.list_(pa.float32()))],
                     names=["row", "used", "moved"])
 
-        moves = (blocks.where(F.pmod(F.xxhash64("block"), F.lit(rounds)) == turn)
-                 .select("learn", "lengths", "tokens", "features")
-                 .mapInArrow(descend, "row int, used double, moved array<float>"))
+        moves = blocks.select("learn", "lengths", "tokens", "features").mapInArrow(
+            descend, "row int, used double, moved array<float>")
         sums = moves.groupBy("row").agg(
             F.sum("used").alias("used"), *[F.sum(F.col("moved")[i]).alias(f"m{i}") for i in range(CLASSES)])
         total = sums.toArrow()

@@ -350,3 +350,10 @@ def test_plan_of_the_mix_is_in_training_order(spark):
     taken = [m for m in moments if m is not None]
     assert len(plan) == 600 and taken == sorted(taken)
     assert moments[:len(taken)] == taken and len(taken) < 600
+
+
+def test_every_round_learns_from_every_text(spark):
+    texts = [" ".join([("left", "right")[i % 2], "turn"] * 40) for i in range(200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    once, often = (score_documents(rows, F.lit(True), rounds=n).agg(F.sum("score")).first()[0] for n in (1, 6))
+    assert often > once                     # one block of texts, which every round takes again
